@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column operation takes longer than many a job on a small catalog.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
