@@ -37,7 +37,8 @@ class SparseRows:
         return cls(offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy())
 
     def transposed(self, width: int) -> "SparseRows":
-        order = np.argsort(self.indices, kind="stable")
+        # NumPy sorts integers of up to 16 bits in linear time.
+        order = np.argsort(self.indices.astype(np.min_scalar_type(width)), kind="stable")
         owners = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
         offsets = np.concatenate([[0], np.bincount(self.indices, minlength=width).cumsum()])
         return SparseRows(offsets, owners[order], self.values[order])
@@ -52,6 +53,6 @@ class SparseRows:
             for start in range(0, len(alike), step):
                 rows = alike[start : start + step]
                 cells = self.offsets[rows, None] + np.arange(length)
-                picked = dense[self.indices[cells]].astype(product.dtype, copy=False)
+                picked = dense.take(self.indices[cells], axis=0).astype(product.dtype, copy=False)
                 product[rows] = (self.values[cells][:, None, :] @ picked)[:, 0]
         return product

@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+EVEN_SPLITS_PER_CORE = 3
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -44,9 +46,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work; leave a large scan alone."""
+    """Give every core an equal share of a small scan before costly per-row work.
+
+    A scan of a few uneven splits leaves most cores idle. One with many splits per core evens out by
+    itself and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < EVEN_SPLITS_PER_CORE * cores else scan
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:

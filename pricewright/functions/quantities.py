@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import finite_or
-from pricewright.functions.text import WHITE_SPACE
+from pricewright.functions.text import WHITE_SPACE, number_phrases
 
 # Unit words, and what one of each is in grams or millilitres.
 PACK_UNITS = "pcs|pack|x|unit"
@@ -22,17 +22,17 @@ MILLILITRES = {"ml": 1.0, "l": 1000.0, "fl oz": 29.5735}
 # Starting only where a run of digits starts, and never giving digits back, keeps matching linear.
 WHOLE_NUMBER = r"[0-9](?<![0-9]{2})[0-9]*+"
 DECIMAL_NUMBER = WHOLE_NUMBER + r"(?:\.[0-9]++)?+"
-GAP = f"[{WHITE_SPACE}]*+"
+GAP = f"{WHITE_SPACE}*+"
 
 
 def pack_quantity(text: Column) -> Column:
     """Items per pack, as in "6 Pack", "3 pcs", "2x" or "4 units"; null if the text gives none."""
-    return _count_before(F.lower(text), PACK_UNITS)
+    return _count_before(F.lower(number_phrases(text)), PACK_UNITS)
 
 
 def piece_count(text: Column) -> Column:
     """A stricter pack size: "pc" in any case or lower-case "pack"; 1 if the text gives none."""
-    return F.coalesce(_count_before(text, PIECE_UNITS), F.lit(1))
+    return F.coalesce(_count_before(number_phrases(text), PIECE_UNITS), F.lit(1))
 
 
 def is_multipack(pieces: Column) -> Column:
@@ -56,7 +56,7 @@ def _count_before(text: Column, units: str) -> Column:
 
 def _measure(text: Column, factors: dict[str, float]) -> Column:
     units = "|".join(factors)
-    phrase = F.regexp_extract(F.lower(text), f"{DECIMAL_NUMBER}{GAP}(?:{units})", 0)
+    phrase = F.regexp_extract(F.lower(number_phrases(text)), f"{DECIMAL_NUMBER}{GAP}(?:{units})", 0)
     amount = F.regexp_substr(phrase, F.lit("[0-9.]+")).cast("double")
     factor_of = F.create_map(*map(F.lit, chain.from_iterable(factors.items())))
     return finite_or(amount * F.try_element_at(factor_of, F.regexp_extract(phrase, units, 0)))

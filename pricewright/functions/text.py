@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separators, as the inside of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-WORD = f"[^{WHITE_SPACE}]+"
+# White space is Unicode's, and the four ASCII separators.
+WHITE_SPACE = r"(?U:[\s\x1c-\x1f])"
+WORD = r"(?U)[^\s\x1c-\x1f]+"
 DIGIT = r"[\p{Nd}⁰¹²³⁴-⁹₀-₉]"
 TOKEN = r"[\p{L}\p{N}_]{2,}"
+# A number of any script, and after it enough characters for the longest unit word.
+NUMBER_PHRASE = rf"\p{{N}}[\p{{N}}.]*+{WHITE_SPACE}*+\P{{N}}{{0,8}}+"
 
 
 def text_len(text: Column) -> Column:
@@ -18,13 +20,21 @@ def text_len(text: Column) -> Column:
 
 
 def num_words(text: Column) -> Column:
-    """Number of runs of anything but white space."""
-    return _count_matches(text, WORD)
+    """Number of runs of anything but white space. Splitting is several times faster than matching each word."""
+    return F.array_size(F.array_remove(F.split(text, WHITE_SPACE), "")).cast("bigint")
 
 
 def num_digits(text: Column) -> Column:
     """Number of decimal digits of any script, superscripts and subscripts included."""
-    return _count_matches(text, DIGIT)
+    return F.regexp_count(number_phrases(text), F.lit(DIGIT)).cast("bigint")
+
+
+def number_phrases(text: Column) -> Column:
+    """Every number in the text with what directly follows it, joined by '|'.
+
+    Spark evaluates a shared expression once per row, so all rules about digits together scan the text once.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit(NUMBER_PHRASE), 0), "|")
 
 
 def first_token(text: Column) -> Column:
@@ -45,21 +55,15 @@ def remove_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
 def word_ngrams(tokens: Column, ngram_range: tuple[int, int] = (1, 2)) -> Column:
     """All runs of consecutive tokens with a length in `ngram_range`, joined by single spaces.
 
-    `tokens` is read once per element, so pass a named column and not a costly expression.
+    `tokens` is read several times, so pass a named column and not a costly expression.
     """
 
     def runs_of(length: int) -> Column:
         if length == 1:
             return tokens
-        last_tokens = F.slice(tokens, length, F.size(tokens))
-        return F.transform(
-            last_tokens,
-            lambda last, start: F.concat_ws(" ", *(tokens[start + step] for step in range(length - 1)), last),
-        )
+        count = F.greatest(F.size(tokens) - length + 1, F.lit(0))
+        beginnings, endings = F.slice(runs_of(length - 1), 1, count), F.slice(tokens, length, count)
+        return F.zip_with(beginnings, endings, lambda beginning, ending: F.concat(beginning, F.lit(" "), ending))
 
     shortest, longest = ngram_range
     return F.concat(*(runs_of(length) for length in range(shortest, longest + 1)))
-
-
-def _count_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("bigint")

@@ -1,5 +1,6 @@
 """Expressions over feature vectors, which are plain array columns."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -26,6 +27,14 @@ def sanitize_vector(vector: Column, bound: float = 1e6) -> Column:
     )
 
 
+def has_direction(vector: Column) -> Column:
+    """Whether all elements are present and finite, and some are not 0. Never null."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # A search that finds nothing gives null exactly if the array holds a null.
+    complete = F.array_contains(vector, F.lit(math.inf).cast("float")).isNotNull()
+    return F.coalesce(complete & is_finite(largest) & (largest > 0), F.lit(False))
+
+
 def dot(left: Column, right: Column) -> Column:
     """The inner product of two equally long vectors."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently
-from pricewright.functions.vectors import default_block, l2_norm, l2_normalize
+from pricewright.functions.vectors import default_block, has_direction, l2_normalize
 from pricewright.operators.lookup import lookup
 from pricewright.operators.ranking import with_position
 from pricewright.schemas import LISTING_IDS
@@ -45,7 +45,7 @@ def align_features(listings: DataFrame, features: DataFrame) -> DataFrame:
 
 def usable_vectors(vectors: DataFrame, width: int) -> DataFrame:
     """The rows whose `vec` has `width` finite elements that are not all zero."""
-    return vectors.where((F.size("vec") == width) & (l2_norm(F.col("vec")) > 0).eqNullSafe(True))
+    return vectors.where((F.size("vec") == width) & has_direction(F.col("vec")))
 
 
 def attach_latest_vectors(listings: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pricewright.execution import in_long_tasks
 SUMMARY = "group int, count bigint, mean array<double>, scatter array<double>"
 
 # However many tasks read the data, at most this many summaries per group are collected.
-MERGE_SLOTS = 64
+MERGE_SLOTS = 16
 
 
 @dataclass(frozen=True)

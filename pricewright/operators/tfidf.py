@@ -4,9 +4,9 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from pricewright.operators.listing_features import TEXT
 from pricewright.sources.tables import load_state, save_state
 
 MAX_STOP_WORDS = 10_000
+SPARSE_VECTOR = "term_indices array<int>, term_counts array<bigint>, weights array<double>, n_unknown bigint"
 
 # Approximate counting gathers this many term occurrences in a task before it drops the rare ones.
 OCCURRENCES_PER_TALLY = 4_000_000
@@ -41,21 +42,14 @@ class Vocabulary:
         `term_indices` ascend; `term_counts` and the unit-length `weights` follow their order.
         `n_unknown` counts the occurrences of terms outside the vocabulary.
         """
-        rows = with_terms(rows, text, self.stop_words)
-        if len(self):
-            rows = self._vectorize(rows)
-            counts, weights = F.unwrap_udt("_counts"), F.unwrap_udt("_weights")["values"]
-            indices, counts = counts["indices"], counts["values"]
-        else:
-            indices = counts = weights = F.array()
-        sparse = {
-            "term_indices": indices.cast("array<int>"),
-            "term_counts": counts.cast("array<bigint>"),
-            "weights": weights.cast("array<double>"),
-        }
-        n_unknown = F.aggregate("term_counts", F.size("terms").cast("bigint"), lambda rest, known: rest - known)
-        weighted = rows.withColumns(sparse).withColumn("n_unknown", n_unknown)
-        return weighted.drop("terms", "_counts", "_scaled", "_weights")
+        shared = rows.sparkSession.sparkContext.broadcast(self.table.select(["term", "idf"]))
+
+        @F.arrow_udf(SPARSE_VECTOR)
+        def vectorize(terms: pa.Array) -> pa.Array:
+            return _sparse_vectors(terms, shared.value)
+
+        vectors = with_terms(rows, text, self.stop_words).withColumn("terms", vectorize("terms"))
+        return vectors.select(*rows.columns, "terms.*")
 
     def term_weights(self, rows: DataFrame, key: str = "line_no", text: str = TEXT) -> DataFrame:
         """The TF-IDF matrix in long form: `(key, term, term_count, weight)`."""
@@ -76,19 +70,6 @@ class Vocabulary:
         stop_words = load_state(spark, f"{folder}/stop_words")["word"].to_pylist()
         return cls(load_state(spark, f"{folder}/terms").drop_columns("pos"), tuple(stop_words))
 
-    def _vectorize(self, rows: DataFrame) -> DataFrame:
-        # CountVectorizerModel.from_vocabulary makes one JVM call per term; this makes one in all.
-        jvm = rows.sparkSession._jvm
-        terms = jvm.java.util.regex.Pattern.compile(",").split(",".join(self.table["term"].to_pylist()))
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        for step in (
-            counter.setInputCol("terms").setOutputCol("_counts"),
-            ElementwiseProduct(scalingVec=self.table["idf"].to_numpy(), inputCol="_counts", outputCol="_scaled"),
-            Normalizer(inputCol="_scaled", outputCol="_weights"),
-        ):
-            rows = step.transform(rows)
-        return rows
-
 
 def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
     """The `word` column of a stop word table."""
@@ -150,3 +131,18 @@ def frequent_terms(rows: DataFrame, max_terms: int, error_share: float = 5e-6, t
     tallies = with_terms(rows, text).select("terms").mapInArrow(tally_all, "term string, count bigint")
     estimates = tallies.groupBy("term").agg(F.sum("count").alias("est_count"))
     return estimates.orderBy(F.desc("est_count"), "term").limit(max_terms)
+
+
+def _sparse_vectors(terms: pa.ListArray, vocabulary: pa.Table) -> pa.StructArray:
+    """The `SPARSE_VECTOR` of each list of terms."""
+    width, height = max(len(vocabulary), 1), len(terms)
+    found = pc.index_in(terms.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
+    owners, known = pc.list_parent_indices(terms).to_numpy(), found >= 0
+    cells, counts = np.unique(owners[known] * width + found[known], return_counts=True)
+    rows, indices = np.divmod(cells, width)
+    weights = counts * vocabulary["idf"].to_numpy()[indices]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    offsets = np.searchsorted(rows, np.arange(height + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (indices.astype(np.int32), counts, weights)]
+    n_unknown = np.bincount(owners[~known], minlength=height)
+    return pa.StructArray.from_arrays([*lists, n_unknown], ["term_indices", "term_counts", "weights", "n_unknown"])

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.execution import spread
 from pricewright.operators.alignment import stack_splits
 from pricewright.operators.tfidf import collect_stop_words
 from pricewright.sources.tables import load_table
@@ -20,8 +19,8 @@ def both_catalogs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def image_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The picture embeddings, spread for the per-element work that follows every read of them."""
-    return spread(load_table(spark, tables, "image_vectors"))
+    """The picture embeddings that an outside encoder delivered."""
+    return load_table(spark, tables, "image_vectors")
 
 
 def stop_words(spark: SparkSession, tables: str) -> tuple[str, ...]:

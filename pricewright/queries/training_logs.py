@@ -16,7 +16,8 @@ def early_stopping_rounds(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
     """Fold-averaged split counts and gains of boosters a and b side by side; also written as CSV."""
-    return write_importances(load_table(spark, tables, "tree_nodes"), ["a", "b"], scratch_folder(spark, "importances"))
+    averaged = importances.average_importances(load_table(spark, tables, "tree_nodes"), ["a", "b"])
+    return write_importances(averaged, scratch_folder(spark, "importances"))
 
 
 def top_features(spark: SparkSession, tables: str) -> DataFrame:

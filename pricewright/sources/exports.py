@@ -28,6 +28,11 @@ def write_reject_log(rejects: DataFrame, path: str) -> None:
         write_csv(rejects, path, header=False)
 
 
+def to_json(report: dict) -> str:
+    """A nested report as one indented JSON document."""
+    return json.dumps(report, indent=2, ensure_ascii=False)
+
+
 def write_json_report(spark: SparkSession, report: dict, path: str) -> None:
-    """Write a nested report as one indented JSON document."""
-    storage.write_bytes(spark, path, json.dumps(report, indent=2, ensure_ascii=False).encode())
+    """Write a report as a single JSON file."""
+    storage.write_bytes(spark, path, to_json(report).encode())

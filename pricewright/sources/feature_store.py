@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.execution import concurrently
 from pricewright.sources import storage
-from pricewright.sources.tables import load_state, save_state, save_table
+from pricewright.sources.tables import load_state, read_table, save_state, save_table
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,6 @@ class FeatureMatrix:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureMatrix":
         """Read a stored matrix; fail if its rows or its names are absent."""
-        storage.require(spark, f"{folder}/matrix", "feature matrix")
+        rows = read_table(spark, f"{folder}/matrix", "feature matrix")
         storage.require(spark, f"{folder}/names", "feature names")
-        names = load_state(spark, f"{folder}/names")["feature"].to_pylist()
-        return cls(spark.read.parquet(f"{folder}/matrix"), names)
+        return cls(rows, load_state(spark, f"{folder}/names")["feature"].to_pylist())

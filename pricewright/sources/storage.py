@@ -1,5 +1,8 @@
 """Questions about single paths, answered by the same Hadoop file systems that Spark reads from."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +36,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a `qualify`d URI, for Python tasks, which cannot reach Hadoop's."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     file_system, location = _resolve(spark, path)

@@ -27,6 +27,12 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """Read a table that an earlier job wrote; fail, naming `what` was expected, if it is absent."""
+    storage.require(spark, path, what)
+    return spark.read.parquet(path)
+
+
 def load_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that is empty until its first write."""
     if storage.exists(spark, path):
@@ -49,5 +55,4 @@ def save_state(spark: SparkSession, path: str, **columns) -> None:
 
 def load_state(spark: SparkSession, path: str) -> pa.Table:
     """Read back what `save_state` stored, in the same order."""
-    storage.require(spark, path, "fitted state")
-    return spark.read.parquet(path).toArrow().sort_by("pos")
+    return read_table(spark, path, "fitted state").toArrow().sort_by("pos")
