@@ -1,5 +1,6 @@
 """Comparisons and plain NumPy versions that tests check the Spark code against."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pricewright.queries.inputs_sql import LABELLED
 from pricewright.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -51,6 +53,25 @@ def matrix_of(frame: DataFrame, column: str, *order: str) -> np.ndarray:
     return np.array(frame.orderBy(*(order or ["line_no"])).toArrow()[column].to_pylist(), float)
 
 
+def csv_rows(folder: Path | str, names: list[str] | None = None) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, in order. Files without a header need the column `names`."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file, names)
+    return records
+
+
+def training_prices(tables: str) -> np.ndarray:
+    """The training catalog's labels, by `line_no`."""
+    return run_sql(f"WITH {LABELLED} SELECT y FROM labelled ORDER BY line_no", tables)["y"].to_numpy()
+
+
+def relative_error(actual: np.ndarray, predicted: np.ndarray) -> float:
+    """SMAPE as a share of what always predicting the median would give."""
+    return smape_of(actual, predicted) / smape_of(actual, np.median(actual))
+
+
 def smape_of(actual: np.ndarray, predicted: np.ndarray | float) -> float:
     sizes = np.abs(actual) + np.abs(predicted)
     return float(np.mean(200 * np.abs(actual - predicted) / np.where(sizes == 0, 1, sizes)))
