@@ -23,7 +23,10 @@ class LinkFetch(StreamJob):
         return first_sightings(source, "image_link")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(fetch_links(materialize(batch), self.transport), batch_id)
+        # Reading a batch is what advances the stream's state, so even a replayed one is read.
+        links = materialize(batch)
+        if not self.table.holds(batch_id):
+            self.table.append(fetch_links(links, self.transport), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -19,11 +19,13 @@ class AppendTable:
     path: str
     schema: str
 
+    def holds(self, batch_id: int) -> bool:
+        return storage.exists(self.spark, f"{self.path}/{batch_id}/{COMMIT_MARK}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/{batch_id}"
-        if not storage.exists(self.spark, f"{folder}/{COMMIT_MARK}"):
-            rows.write.mode("overwrite").parquet(folder)
-            storage.write_bytes(self.spark, f"{folder}/{COMMIT_MARK}", b"")
+        if not self.holds(batch_id):
+            rows.write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
+            storage.write_bytes(self.spark, f"{self.path}/{batch_id}/{COMMIT_MARK}", b"")
 
     def batch_ids(self) -> list[int]:
         """The committed batches, in order."""
