@@ -52,7 +52,9 @@ def moments_by_group(rows: DataFrame, vector: Column, group: Column) -> dict[int
 
     vectors = rows.select(group.cast("int").alias("group"), vector.cast("array<double>").alias("vector"))
     per_task = in_long_tasks(vectors).mapInArrow(summarize, SUMMARY)
-    per_slot = per_task.repartition("group", F.pmod(F.hash("mean"), F.lit(MERGE_SLOTS))).mapInArrow(merge, SUMMARY)
+    # The slot follows the task's number, so a task that is run again sends its summaries where it did before.
+    slotted = per_task.withColumn("slot", F.spark_partition_id() % MERGE_SLOTS).repartition("group", "slot")
+    per_slot = slotted.drop("slot").mapInArrow(merge, SUMMARY)
     return _merge(_from_summaries(per_slot.toArrow().to_batches()))
 
 

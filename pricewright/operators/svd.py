@@ -1,7 +1,7 @@
 """Truncated, uncentred SVD of the sparse matrix A whose rows are `(term_indices, weights)`.
 
 MLlib's `computeSVD` reads the data once per Lanczos step, several hundred times for 128 components.
-Block power iteration (Halko, Martinsson and Tropp, 2011) needs three or four passes. In each, tasks
+Block Krylov iteration (Musco and Musco, 2015) needs three or four passes. In each, tasks
 multiply their rows' part of AᵀA with a broadcast block of directions, and a shuffle adds the parts up
 by ranges of terms. All that is broadcast or collected has the size vocabulary x components.
 """
@@ -19,7 +19,8 @@ from pricewright.execution import task_count
 from pricewright.sources.tables import load_state, save_state
 
 MIN_PASSES = 3
-MAX_PASSES = 20
+MAX_PASSES = 8
+SPARE_DIRECTIONS = 16
 TERMS_PER_RANGE = 512
 
 # Passes compute in single precision; a direction with less than this share of the strongest is noise.
@@ -51,7 +52,7 @@ class SvdBasis:
 
 
 def fit_svd(
-    rows: DataFrame, term_mass: np.ndarray, components: int, tolerance: float = 0.06, seed: int = 42
+    rows: DataFrame, term_mass: np.ndarray, components: int, tolerance: float = 0.05, seed: int = 42
 ) -> SvdBasis:
     """Fit on materialized `rows`.
 
@@ -63,27 +64,45 @@ def fit_svd(
     axes = np.zeros((max(width, 1), components), np.float32)
     if width == 0:
         return SvdBasis(axes)
-    start = np.random.default_rng(seed).standard_normal((width, min(width, components + max(components // 2, 32))))
-    start *= np.sqrt(term_mass)[:, None]
-    directions = start @ _whitening(start.T @ start, 1e-12)[1]
+    start = np.random.default_rng(seed).random((width, components + SPARE_DIRECTIONS)) - 0.5
+    block = _unexplored(start * np.sqrt(term_mass)[:, None], np.empty((width, 0)))
+    directions = images = np.empty((width, 0))
     for passes in range(1, MAX_PASSES + 1):
-        image = _gram_product(rows, directions)
-        before, to_left = _whitening(directions.T @ image, NOISE_SHARE)
-        after, to_right = _whitening(to_left.T @ (image.T @ image) @ to_left, NOISE_SHARE)
-        directions = image @ (to_left @ to_right)
-        kept = min(components, len(after))
-        if passes >= MIN_PASSES and np.all(np.sqrt(before[:kept] / after[:kept]) >= 1 - tolerance):
+        image = _gram_product(rows, block)
+        directions, images = np.hstack([directions, block]), np.hstack([images, image])
+        if passes >= MIN_PASSES and (estimate := _estimate(directions, images, components))[1] <= tolerance:
             break
-    leading = directions[:, :kept]
-    signs = np.where(leading.max(axis=0) >= -leading.min(axis=0), 1, -1)
-    axes[:, :kept] = leading * signs
+        block = _unexplored(image, directions)
+        if block.size == 0:
+            estimate = _estimate(directions, images, components)
+            break
+    leading = estimate[0]
+    axes[:, : leading.shape[1]] = leading * np.where(leading.max(axis=0) >= -leading.min(axis=0), 1, -1)
     return SvdBasis(axes)
 
 
-def _whitening(gram: np.ndarray, noise_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """For the Gram matrix of X: its eigenvalues, descending, and the W that makes X @ W orthonormal."""
+def _unexplored(block: np.ndarray, explored: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what `block` adds to the orthonormal columns of `explored`."""
+    noise = NOISE_SHARE**2 * np.vdot(block, block)
+    if explored.size:
+        block = block - explored @ (explored.T @ block)
+    return block @ _whitening(block.T @ block, noise)[1]
+
+
+def _estimate(directions: np.ndarray, images: np.ndarray, components: int) -> tuple[np.ndarray, float]:
+    """The leading axes within the span of `images`, and the largest relative move of their singular values."""
+    within = directions.T @ images
+    noise = NOISE_SHARE * within.diagonal().max()
+    before, to_left = _whitening(within, noise)
+    after, to_right = _whitening(to_left.T @ (images.T @ images) @ to_left, noise)
+    kept = min(components, len(after))
+    return images @ (to_left @ to_right[:, :kept]), 1 - np.sqrt(before[:kept] / after[:kept]).min()
+
+
+def _whitening(gram: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray]:
+    """For the Gram matrix of X: its eigenvalues above `noise`, descending, and the W that makes X @ W orthonormal."""
     values, vectors = np.linalg.eigh(gram)
-    real = np.flatnonzero(values > noise_share * values[-1])[::-1]
+    real = np.flatnonzero(values > noise)[::-1]
     return values[real], vectors[:, real] / np.sqrt(values[real])
 
 

@@ -1,26 +1,27 @@
-"""Vocabularies of words and word pairs, and TF-IDF weights."""
+"""Vocabularies of words and word pairs, and TF-IDF weights.
+
+Spark cuts the text into words. Pairs are then formed and counted on word numbers, a batch of documents at
+a time, so that each distinct pair is spelled out once per batch and only counts are shuffled.
+"""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently
-from pricewright.functions.text import remove_stop_words, tokenize, word_ngrams
+from pricewright.functions.text import remove_stop_words, tokenize
 from pricewright.operators.listing_features import TEXT
 from pricewright.sources.tables import load_state, save_state
 
 MAX_STOP_WORDS = 10_000
+TALLY = "term string, total_count bigint, doc_count bigint"
 SPARSE_VECTOR = "term_indices array<int>, term_counts array<bigint>, weights array<double>, n_unknown bigint"
 
-# Approximate counting gathers this many term occurrences in a task before it drops the rare ones.
-OCCURRENCES_PER_TALLY = 4_000_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -45,11 +46,10 @@ class Vocabulary:
         shared = rows.sparkSession.sparkContext.broadcast(self.table.select(["term", "idf"]))
 
         @F.arrow_udf(SPARSE_VECTOR)
-        def vectorize(terms: pa.Array) -> pa.Array:
-            return _sparse_vectors(terms, shared.value)
+        def vectorize(words: pa.Array) -> pa.Array:
+            return _sparse_vectors(words, shared.value)
 
-        vectors = with_terms(rows, text, self.stop_words).withColumn("terms", vectorize("terms"))
-        return vectors.select(*rows.columns, "terms.*")
+        return rows.withColumn("_vector", vectorize(_words(text, self.stop_words))).select(*rows.columns, "_vector.*")
 
     def term_weights(self, rows: DataFrame, key: str = "line_no", text: str = TEXT) -> DataFrame:
         """The TF-IDF matrix in long form: `(key, term, term_count, weight)`."""
@@ -79,70 +79,77 @@ def collect_stop_words(words: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(found))
 
 
-def with_terms(rows: DataFrame, text: str = TEXT, stop_words: Sequence[str] = ()) -> DataFrame:
-    """Add `terms`: the tokens that are not stop words, and the pairs that these form."""
-    tokens = remove_stop_words(tokenize(F.col(text)), stop_words)
-    return rows.withColumn("terms", tokens).withColumn("terms", word_ngrams(F.col("terms")))
-
-
 def fit_vocabulary(rows: DataFrame, max_terms: int, stop_words: Sequence[str] = (), text: str = TEXT) -> Vocabulary:
-    """The `max_terms` terms with the most occurrences, ties going to the earlier term. Every row is a document.
+    """The `max_terms` terms with the most occurrences, ties going to the earlier term. Every row is a document."""
 
-    Each document emits its terms and then its distinct terms, so that occurrences and documents are both
-    plain counts which tasks add up before the only shuffle.
-    """
-    terms = with_terms(rows.select(text), text, stop_words)
-    emitted = terms.select(
-        F.size("terms").alias("n_terms"), F.posexplode(F.concat("terms", F.array_distinct("terms")))
-    )
-    is_occurrence = F.col("pos") < F.col("n_terms")
-    counts = emitted.groupBy(F.col("col").alias("term")).agg(
-        F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_count")
-    )
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, documents, occurrences = _find_terms(batch["words"])
+            _, held, _ = _count_cells(documents, occurrences, len(terms))
+            counts = {"total_count": np.bincount(occurrences), "doc_count": np.bincount(held)}
+            yield pa.record_batch({"term": terms} | counts)
+
+    tallies = rows.select(_words(text, stop_words)).mapInArrow(tally, TALLY)
+    counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("total_count", "doc_count")))
     kept = counts.orderBy(F.desc("total_count"), "term").limit(max_terms)
-    idf = F.log((1 + rows.count()) / (1 + F.col("doc_count"))) + 1
-    return Vocabulary(kept.withColumn("idf", idf).toArrow().sort_by("term"), tuple(stop_words))
+    table, n_documents = concurrently(rows.sparkSession, kept.toArrow, rows.count)
+    idf = np.log((1 + n_documents) / (1 + table["doc_count"].to_numpy())) + 1
+    return Vocabulary(table.append_column("idf", pa.array(idf)).sort_by("term"), tuple(stop_words))
 
 
 def frequent_terms(rows: DataFrame, max_terms: int, error_share: float = 5e-6, text: str = TEXT) -> DataFrame:
     """`(term, est_count)` of the most frequent terms, without shuffling the long tail of rare word pairs.
 
-    Tasks tally their occurrences a stretch at a time and hold back terms with at most `error_share` of
-    the stretch. An estimate is therefore short by at most that share of all occurrences.
+    Each batch of documents holds back the terms with at most `error_share` of its occurrences. An estimate
+    is therefore short by at most that share of all occurrences.
     """
 
-    def tally(stretch: list[pa.Array]) -> pa.RecordBatch:
-        occurrences = pa.chunked_array(stretch)
-        terms, counts = pc.value_counts(occurrences).flatten()
-        frequent = int((counts.to_numpy() > math.floor(error_share * len(occurrences))).sum())
-        kept = pc.top_k_unstable(counts, max(frequent, max_terms))
-        return pa.record_batch({"term": terms, "count": counts}).take(kept)
-
-    def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = []
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stretch.append(batch["terms"].flatten())
-            if sum(map(len, stretch)) >= OCCURRENCES_PER_TALLY:
-                yield tally(stretch)
-                stretch = []
-        if sum(map(len, stretch)):
-            yield tally(stretch)
-
-    tallies = with_terms(rows, text).select("terms").mapInArrow(tally_all, "term string, count bigint")
+            terms, _, occurrences = _find_terms(batch["words"])
+            counts = np.bincount(occurrences)
+            frequent = np.count_nonzero(counts > error_share * len(occurrences))
+            kept = np.argsort(-counts)[: max(frequent, max_terms)]
+            yield pa.record_batch({"term": terms, "count": counts}).take(kept)
+
+    tallies = rows.select(_words(text)).mapInArrow(tally, "term string, count bigint")
     estimates = tallies.groupBy("term").agg(F.sum("count").alias("est_count"))
     return estimates.orderBy(F.desc("est_count"), "term").limit(max_terms)
 
 
-def _sparse_vectors(terms: pa.ListArray, vocabulary: pa.Table) -> pa.StructArray:
-    """The `SPARSE_VECTOR` of each list of terms."""
-    width, height = max(len(vocabulary), 1), len(terms)
-    found = pc.index_in(terms.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
-    owners, known = pc.list_parent_indices(terms).to_numpy(), found >= 0
-    cells, counts = np.unique(owners[known] * width + found[known], return_counts=True)
-    rows, indices = np.divmod(cells, width)
+def _words(text: str, stop_words: Sequence[str] = ()) -> Column:
+    return remove_stop_words(tokenize(F.col(text)), stop_words).alias("words")
+
+
+def _find_terms(words: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and word pairs of a batch, and for each occurrence its document and its term's place."""
+    singles, documents = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+    spelling, numbers = singles.dictionary, singles.indices.to_numpy().astype(np.int64)
+    follows = documents[1:] == documents[:-1]
+    pairs = pa.array((numbers[:-1] * len(spelling) + numbers[1:])[follows]).dictionary_encode()
+    halves = map(spelling.take, np.divmod(pairs.dictionary.to_numpy(), len(spelling)))
+    return (
+        pa.concat_arrays([spelling, pc.binary_join_element_wise(*halves, pa.scalar(" ", spelling.type))]),
+        np.concatenate([documents, documents[1:][follows]]),
+        np.concatenate([numbers, len(spelling) + pairs.indices.to_numpy()]),
+    )
+
+
+def _count_cells(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and count of each distinct cell, in ascending order."""
+    cells, counts = np.unique(rows * width + columns, return_counts=True)
+    return *np.divmod(cells, width), counts
+
+
+def _sparse_vectors(words: pa.ListArray, vocabulary: pa.Table) -> pa.StructArray:
+    """The `SPARSE_VECTOR` of each list of words."""
+    terms, documents, occurrences = _find_terms(words)
+    found = pc.index_in(terms, vocabulary["term"]).fill_null(-1).to_numpy()[occurrences]
+    known = found >= 0
+    rows, indices, counts = _count_cells(documents[known], found[known], len(vocabulary))
     weights = counts * vocabulary["idf"].to_numpy()[indices]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    offsets = np.searchsorted(rows, np.arange(height + 1)).astype(np.int32)
+    offsets = np.searchsorted(rows, np.arange(len(words) + 1)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(offsets, values) for values in (indices.astype(np.int32), counts, weights)]
-    n_unknown = np.bincount(owners[~known], minlength=height)
+    n_unknown = np.bincount(documents[~known], minlength=len(words))
     return pa.StructArray.from_arrays([*lists, n_unknown], ["term_indices", "term_counts", "weights", "n_unknown"])
