@@ -8,7 +8,7 @@ from pricewright.operators import fetching
 from pricewright.plans.downloads import download_pictures, fetch_catalog_links
 from pricewright.queries.inputs import recorded_hosts, training_catalog
 from pricewright.sources.picture_store import PictureTable
-from pricewright.sources.tables import load_table
+from pricewright.sources.tables import load_table, table_path
 
 
 def fetch_unique_links(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +43,6 @@ def download_failures_by_host(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _download(spark: SparkSession, tables: str, folder: str, attempt: int) -> DataFrame:
-    store = PictureTable(spark, f"{folder}/store", earlier=load_table(spark, tables, "image_files"))
+    store = PictureTable(spark, f"{folder}/store", earlier=table_path(tables, "image_files"))
     transport = recorded_hosts(spark, tables, attempt)
     return download_pictures(training_catalog(spark, tables), store, transport, f"{folder}/failed_downloads")

@@ -9,7 +9,8 @@ from pricewright.operators.encoders import GridEncoder
 from pricewright.operators.pictures import map_tensors, product_pictures, with_channel_means
 from pricewright.plans.picture_embedding import embed_stored_pictures
 from pricewright.sources.picture_decoder import decode_pictures
-from pricewright.sources.tables import load_table
+from pricewright.sources.picture_store import PictureTable
+from pricewright.sources.tables import load_table, table_path
 
 
 def list_image_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,8 +37,8 @@ def preprocess_images(spark: SparkSession, tables: str) -> DataFrame:
 
 def embed_product_images(spark: SparkSession, tables: str) -> DataFrame:
     """One unit-length vector per product from its newest picture, using the weight-free grid encoder."""
-    files = load_table(spark, tables, "image_files")
-    return embed_stored_pictures(files, scratch_folder(spark, "image-vectors"), GridEncoder())
+    store = PictureTable(spark, table_path(tables, "image_files"))
+    return embed_stored_pictures(store, scratch_folder(spark, "image-vectors"), GridEncoder())
 
 
 def _decoded(spark: SparkSession, tables: str) -> DataFrame:

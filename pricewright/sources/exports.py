@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricewright.sources import storage
+from pricewright.sources.tables import replacing
 
 # Quotes are doubled. Naming the line separator stops CRLF inside a field from being rewritten as LF.
 DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -13,7 +14,7 @@ DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ig
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write a folder of UTF-8 CSV files in place of earlier output."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path, header=header)
+    replacing(rows, path).options(**DIALECT).csv(path, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

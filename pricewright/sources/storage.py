@@ -24,6 +24,15 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Missing {what}: {path}")
 
 
+def holds_other_than(spark: SparkSession, path: str, names: str) -> bool:
+    """Whether `path` is a file, or a folder with an entry, whose name does not match the pattern `names`."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return False
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+    return len(matching) < len(file_system.listStatus(location))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     file_system, location = _resolve(spark, pattern)

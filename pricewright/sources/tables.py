@@ -1,17 +1,26 @@
 """Parquet tables: the named inputs, job outputs, and the small tables that hold fitted state."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.schemas import TABLES
 from pricewright.sources import storage
 
+# The names of the data files, marks and checksums that a write leaves.
+OUTPUT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+VECTORS = ("array<double>", "array<float>")
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of input tables keeps one of them, as a file or as a folder of files."""
+    return f"{folder}/{name}.parquet"
+
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -21,9 +30,18 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output. Any other content of `path` is an error, and stays as it is."""
+    if storage.holds_other_than(rows.sparkSession, path, OUTPUT_FILES):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    return rows.write.mode("overwrite")
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of earlier output, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    # The elements of vectors hardly ever repeat, and trying a dictionary on them slows the write by half.
+    plain = {f"parquet.enable.dictionary#{name}.list.element": False for name, kind in rows.dtypes if kind in VECTORS}
+    replacing(rows, path).options(**plain).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,7 +68,7 @@ def save_state(spark: SparkSession, path: str, **columns) -> None:
     """Store fitted state, given as equally long columns whose length the model's settings bound."""
     table = pa.table(columns)
     table = table.add_column(0, "pos", pa.array(range(len(table)), pa.int32()))
-    spark.createDataFrame(table).write.mode("overwrite").parquet(path)
+    save_table(spark.createDataFrame(table), path)
 
 
 def load_state(spark: SparkSession, path: str) -> pa.Table:

@@ -30,11 +30,8 @@ class CatalogIngest(StreamJob):
         self.schema = schema
         self.table = AppendTable(spark, f"{folder}/catalog", f"file_name string, {schema}")
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return parse_records(split_records(source), self.schema)
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        self.table.append(parse_records(split_records(batch), self.schema), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

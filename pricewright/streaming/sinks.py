@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.sources import storage
-from pricewright.sources.tables import local_table
+from pricewright.sources.tables import local_table, save_table
 
 COMMIT_MARK = "_COMMITTED"
 
@@ -24,7 +24,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if not self.holds(batch_id):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
+            save_table(rows, f"{self.path}/{batch_id}")
             storage.write_bytes(self.spark, f"{self.path}/{batch_id}/{COMMIT_MARK}", b"")
 
     def batch_ids(self) -> list[int]:
