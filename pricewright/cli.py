@@ -16,15 +16,16 @@ from pricewright.operators.tfidf import collect_stop_words
 from pricewright.plans.baseline import train_baseline
 from pricewright.plans.downloads import download_pictures, fetch_catalog_links
 from pricewright.plans.ingest import ingest_folder
-from pricewright.plans.picture_embedding import embed_stored_pictures
+from pricewright.plans.picture_embedding import embed_stored_pictures, load_picture_vectors
 from pricewright.plans.quality import audit_catalog
+from pricewright.plans.repricing import MultimodalPricer
 from pricewright.plans.text_features import build_text_features
 from pricewright.plans.training import TrainingSettings
 from pricewright.plans.workflow import STAGES, Workflow
 from pricewright.schemas import DELIVERED_LISTING
 from pricewright.session import build_session
 from pricewright.sources import storage
-from pricewright.sources.exports import to_json
+from pricewright.sources.exports import to_json, write_csv
 from pricewright.sources.folders import list_folder, select_files
 from pricewright.sources.picture_store import PictureFolder, PictureStore, PictureTable
 from pricewright.sources.tables import read_table
@@ -83,6 +84,13 @@ def price(spark: SparkSession, options: Options) -> None:
         _show_scores(spark, f"{options.output}/prices")
 
 
+def reprice(spark: SparkSession, options: Options) -> None:
+    """Price a further catalog with the models that `price` saved, using picture vectors that `embed` wrote."""
+    pricer = MultimodalPricer.load(spark, options.workflow, options.calibrated)
+    priced = pricer.price(spread(_catalog(spark, options)), load_picture_vectors(spark, options.vectors))
+    write_csv(priced.select("sample_id", "price"), options.output)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, such as catalog.duplicate_listings, on a folder of input tables."""
     result = pkgutil.resolve_name(f"pricewright.queries.{options.name}")(spark, options.tables)
@@ -125,6 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(baseline, "catalog output", training).add_argument("--stop-words", help="text file with one word per line")
     pricing = add(price, "train_csv test_csv pictures output", hosts, store, encoder, training)
     pricing.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished before")
+    repricing = add(reprice, "catalog vectors workflow output")
+    repricing.add_argument("--calibrated", action="store_true", help="give calibrated prices, not the blend's own")
     add(query, "name tables").add_argument("--output", help="new Parquet table for the result; else it is shown")
     return parser
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricewright.execution import task_count
 from pricewright.functions.numbers import to_log, training_price
 from pricewright.operators.bins import quantile_bins
-from pricewright.operators.ranking import BUCKET, number_rows
+from pricewright.operators.ranking import BUCKET, BUCKETS_PER_TASK, number_rows
 
 N_FOLDS = 5
 SEED = 42
@@ -62,7 +62,7 @@ def summarize_folds(rows: DataFrame, target: str = "price", n_folds: int = N_FOL
 def _deal(rows: DataFrame, stratum: Column, n_folds: int, seed: int, key: str) -> DataFrame:
     """Shuffle each stratum, lay the strata end to end and deal the rows out like cards."""
     shuffled = F.md5(F.concat_ws(":", F.lit(seed), key))
-    slices = task_count(rows.sparkSession)
+    slices = BUCKETS_PER_TASK * task_count(rows.sparkSession)
     hash_slice = F.shiftright(F.conv(F.substring(shuffled, 1, 8), 16, 10).cast("bigint") * slices, 32)
     bucketed = rows.withColumn(BUCKET, (stratum * slices + hash_slice).cast("int"))
     numbered = number_rows(bucketed, [shuffled, key], "fold")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently
-from pricewright.functions.vectors import default_block
-from pricewright.operators.pca import fit_pca
+from pricewright.operators.pca import Projection, fit_pca
 from pricewright.operators.scaling import fit_scaler
 from pricewright.sources.feature_store import FeatureMatrix
 
@@ -41,17 +41,24 @@ def assemble_features(
     return FeatureMatrix(rows.select(*keep, features.alias("features")), [name for _, names in parts for name in names])
 
 
-def fuse_blocks(rows: DataFrame, keep: Sequence[str], blocks: Sequence[Block]) -> FeatureMatrix:
-    """Reduce, standardise and concatenate the blocks. Each is fitted on all of the materialized `rows`."""
-    vectors = concurrently(rows.sparkSession, *(partial(_standardized, rows, block) for block in blocks))
-    names = [numbered(block.prefix, block.fused_width) for block in blocks]
-    return assemble_features(rows, keep, list(zip(vectors, names)))
+def fit_fusion(rows: DataFrame, blocks: Sequence[Block]) -> Projection:
+    """The one linear map that reduces and standardises all blocks, each fitted on all of the materialized `rows`."""
+    parts = concurrently(rows.sparkSession, *(partial(_fit_block, rows, block) for block in blocks))
+    return Projection.side_by_side(parts)
 
 
-def _standardized(rows: DataFrame, block: Block) -> Column:
+def fuse_blocks(rows: DataFrame, keep: Sequence[str], blocks: Sequence[Block], fusion: Projection) -> FeatureMatrix:
+    """The blocks under their fitted `fusion`, beside the columns in `keep`."""
+    present = F.concat(*(block.vector for block in blocks if block.vector is not None))
+    names = [name for block in blocks for name in numbered(block.prefix, block.fused_width)]
+    return FeatureMatrix(rows.select(*keep, fusion.apply(present).alias("features")), names)
+
+
+def _fit_block(rows: DataFrame, block: Block) -> Projection:
     if block.vector is None:
-        return default_block(block.fused_width)
+        return Projection(np.empty(0), np.empty((0, block.fused_width)))
     if block.fused_width == block.width:
-        return fit_scaler(rows, block.vector, block.width).apply(block.vector)
+        scaler = fit_scaler(rows, block.vector, block.width)
+        return Projection(scaler.mean, np.diag(1 / scaler.deviation))
     # The fit knows each component's variance, so standardising the scores takes no second pass.
-    return fit_pca(rows, block.vector, block.width, block.fused_width).standardized().apply(block.vector)
+    return fit_pca(rows, block.vector, block.width, block.fused_width).standardized()

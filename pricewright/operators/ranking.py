@@ -12,19 +12,24 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.execution import in_long_tasks, task_count
+from pricewright.execution import task_count
 from pricewright.functions.vectors import literal_array
 
 BUCKET = "_bucket"
+# Buckets reach tasks by their hash, which evens out only if there are several for each.
+BUCKETS_PER_TASK = 8
+KEYS_PER_BUCKET = 16
 
 
 def with_range_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add `BUCKET`: ascending ranges of the non-null, numeric `key` that hold about equally many rows."""
-    buckets = max(task_count(rows.sparkSession), 2)
-    shares = literal_array(number / buckets for number in range(1, buckets))
-    sketch = F.percentile_approx(F.col(key).cast("double"), shares, 10 * buckets)
-    edges = in_long_tasks(rows.select(key)).agg(sketch).first()[0] or [0.0]
-    splits = sorted({-math.inf, *edges, math.inf})
+    """Add `BUCKET`: ascending ranges of the non-null, numeric `key` that hold about equally many rows.
+
+    As in Spark's own sort, the edges come from a small draw of keys. They decide the balance, never the result.
+    """
+    keys = rows.select(F.col(key).cast("double"))
+    wanted = KEYS_PER_BUCKET * BUCKETS_PER_TASK * task_count(rows.sparkSession)
+    drawn = sorted(keys.sample(wanted / max(keys.count(), wanted), seed=0).toArrow()[0].to_pylist())
+    splits = sorted({-math.inf, 0.0, *drawn[::KEYS_PER_BUCKET], math.inf})
     bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=BUCKET).transform(rows)
     return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("int"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.execution import scratch_folder, spread
 from pricewright.operators.encoders import GridEncoder
-from pricewright.plans.linear_pricing import train_linear_pricer
+from pricewright.plans.linear_pricing import LinearPricer, train_linear_pricer
 from pricewright.queries.inputs import image_vectors, recorded_hosts, training_catalog
 from pricewright.schemas import IMAGE_VECTOR_WIDTH
 from pricewright.sources.tables import stream_table
@@ -53,5 +53,5 @@ def stream_price_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the linear pricer, then price the test listings with it as they arrive."""
     folder, vectors = scratch_folder(spark, "price-stream"), image_vectors(spark, tables)
     train_linear_pricer(spread(training_catalog(spark, tables)), vectors, IMAGE_VECTOR_WIDTH, f"{folder}/pricer")
-    job = PriceScoring(spark, folder, f"{folder}/pricer", vectors)
+    job = PriceScoring(spark, folder, LinearPricer.load(spark, f"{folder}/pricer"), vectors)
     return job.catch_up(stream_table(spark, tables, "catalog_test"))

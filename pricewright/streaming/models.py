@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from pricewright.execution import spread
 from pricewright.operators.early_stopping import FIT, PATIENCE, logged_losses, stopping_decisions
+from pricewright.operators.lookup import lookup
 from pricewright.plans.linear_pricing import LinearPricer
+from pricewright.plans.repricing import MultimodalPricer
 from pricewright.schemas import TABLES
 from pricewright.streaming.job import StreamJob
 from pricewright.streaming.sinks import AppendTable, UpsertTable
@@ -41,16 +43,19 @@ class EarlyStopping(StreamJob):
 
 
 class PriceScoring(StreamJob):
-    """Appends a price for each arriving listing, from a saved linear pricer and a table of image vectors."""
+    """Appends a price for each arriving listing, from a fitted pricer and a table of image vectors."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_folder: str, image_vectors: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, pricer: LinearPricer | MultimodalPricer, image_vectors: DataFrame
+    ):
         super().__init__(spark, folder)
-        self.pricer = LinearPricer.load(spark, model_folder)
+        self.pricer = pricer
         self.image_vectors = image_vectors
         self.table = AppendTable(spark, f"{folder}/prices", PRICE)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        needed = self.image_vectors.join(batch.select("sample_id").distinct(), "sample_id", "left_semi")
+        products = batch.select("sample_id").distinct()
+        needed = lookup(self.image_vectors, products, "sample_id", spread_by="vector_no", how="left_semi")
         self.table.append(self.pricer.price(spread(batch), needed), batch_id)
 
     def result(self) -> DataFrame:

@@ -174,6 +174,14 @@ def test_strict_read_fails_on_a_malformed_record(spark, tmp_path):
         read_csv(spark, folder, "sample_id bigint, price double").collect()
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    folder = as_folder(tmp_path / "in", DELIVERIES)
+    for target in (folder, f"{folder}/dirty.csv"):
+        with pytest.raises(FileExistsError, match="other than earlier output"):
+            ingest_files(as_table(spark, DELIVERIES), target)
+    assert {path.name: path.read_bytes() for path in (tmp_path / "in").iterdir()} == DELIVERIES
+
+
 def test_reject_log_is_written_only_if_needed_and_never_goes_stale(spark, tmp_path):
     log, rejects = tmp_path / "log", spark.createDataFrame([(1, "a,b")], "sample_id bigint, reason string")
     write_reject_log(rejects.limit(0), str(log))
