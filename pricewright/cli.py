@@ -4,6 +4,7 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,22 @@ from pricewright.plans.repricing import MultimodalPricer
 from pricewright.plans.text_features import build_text_features
 from pricewright.plans.training import TrainingSettings
 from pricewright.plans.workflow import STAGES, Workflow
-from pricewright.schemas import DELIVERED_LISTING
+from pricewright.schemas import DELIVERED_LISTING, PRICED_LISTING, TABLES
 from pricewright.session import build_session
 from pricewright.sources import storage
 from pricewright.sources.exports import to_json, write_csv
-from pricewright.sources.folders import list_folder, select_files
+from pricewright.sources.folders import list_folder, select_files, stream_folder
 from pricewright.sources.picture_store import PictureFolder, PictureStore, PictureTable
-from pricewright.sources.tables import read_table
+from pricewright.sources.tables import read_table, stream_parquet
 from pricewright.sources.transports import MAX_IN_FLIGHT, HttpTransport, ReplayTransport, Transport
+from pricewright.streaming.catalog import CatalogIngest, CatalogProfile, ProductFeatures
+from pricewright.streaming.job import StreamJob
+from pricewright.streaming.models import EarlyStopping, PriceScoring
+from pricewright.streaming.pictures import LinkFetch, PictureEmbeddings
 
 Options = argparse.Namespace
 SHOWN_ROWS = 50
+STREAMS = ("ingest", "profile", "features", "fetch", "embed", "stopping", "price")
 
 
 def ingest(spark: SparkSession, options: Options) -> None:
@@ -91,6 +97,15 @@ def reprice(spark: SparkSession, options: Options) -> None:
     write_csv(priced.select("sample_id", "price"), options.output)
 
 
+def follow(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job on what has arrived in a folder since its last run, or keep it running."""
+    job, source = _stream(spark, options)
+    if options.every:
+        job.start(source, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(source).show(SHOWN_ROWS)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, such as catalog.duplicate_listings, on a folder of input tables."""
     result = pkgutil.resolve_name(f"pricewright.queries.{options.name}")(spark, options.tables)
@@ -102,7 +117,7 @@ def query(spark: SparkSession, options: Options) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; each sets `run` to its function."""
-    hosts, store, encoder, training = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    hosts, store, encoder, training, pricer = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     hosts.add_argument("--replies", help="table of recorded replies to answer from, in place of the network")
     hosts.add_argument("--max-in-flight", type=int, default=MAX_IN_FLIGHT, help="requests open at once, in all")
     store.add_argument("--loose", action="store_true", help="pictures is a folder of files, not a table")
@@ -110,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--folds", type=int, default=TrainingSettings.n_folds)
     training.add_argument("--seed", type=int, default=TrainingSettings.seed)
     training.add_argument("--round-limit", type=int, help="most trees per booster, in place of 1,000 to 2,000")
+    pricer.add_argument("--calibrated", action="store_true", help="give calibrated prices, not the blend's own")
 
     parser = argparse.ArgumentParser("pricewright", description="Catalog pricing on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -133,8 +149,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(baseline, "catalog output", training).add_argument("--stop-words", help="text file with one word per line")
     pricing = add(price, "train_csv test_csv pictures output", hosts, store, encoder, training)
     pricing.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished before")
-    repricing = add(reprice, "catalog vectors workflow output")
-    repricing.add_argument("--calibrated", action="store_true", help="give calibrated prices, not the blend's own")
+    add(reprice, "catalog vectors workflow output", pricer)
+    following = add(follow, "", hosts, store, encoder, pricer)
+    following.add_argument("job", choices=STREAMS)
+    following.add_argument("source", help="CSV folder for ingest, picture store for embed, else a Parquet folder")
+    following.add_argument("output")
+    following.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    following.add_argument("--workflow", help="for the price job: the output of the price command")
+    following.add_argument("--vectors", help="for the price job: the output of embed; by default the workflow's own")
     add(query, "name tables").add_argument("--output", help="new Parquet table for the result; else it is shown")
     return parser
 
@@ -151,6 +173,30 @@ def _catalog(spark: SparkSession, options: Options) -> DataFrame:
     return read_table(spark, options.catalog, "catalog").drop("file_name")
 
 
+def _stream(spark: SparkSession, options: Options) -> tuple[StreamJob, DataFrame]:
+    output, listings = options.output, partial(stream_parquet, spark, options.source, PRICED_LISTING)
+    match options.job:
+        case "ingest":
+            return CatalogIngest(spark, output), stream_folder(spark, options.source, "*.[cC][sS][vV]")
+        case "profile":
+            return CatalogProfile(spark, output), listings()
+        case "features":
+            return ProductFeatures(spark, output), listings()
+        case "fetch":
+            return LinkFetch(spark, output, _transport(spark, options)), listings()
+        case "embed":
+            store = (PictureFolder if options.loose else PictureTable)(spark, options.source)
+            return PictureEmbeddings(spark, output, _encoder(spark, options)), store.arrivals()
+        case "stopping":
+            return EarlyStopping(spark, output), stream_parquet(spark, options.source, TABLES["loss_log"])
+        case _:
+            if not options.workflow:
+                raise SystemExit("The price job needs --workflow")
+            pricer = MultimodalPricer.load(spark, options.workflow, options.calibrated)
+            vectors = load_picture_vectors(spark, options.vectors or f"{options.workflow}/image_vectors")
+            return PriceScoring(spark, output, pricer, vectors), listings()
+
+
 def _store(spark: SparkSession, options: Options) -> PictureStore:
     return PictureFolder(spark, options.pictures) if options.loose else PictureTable(spark, options.pictures)
 

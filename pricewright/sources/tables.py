@@ -23,11 +23,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow an input table as files are added to it."""
     # Only a glob lets the file source accept a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """Follow a folder as Parquet files are added to it."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
