@@ -45,14 +45,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core an equal share of a small scan before costly per-row work.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether uneven splits could leave most cores idle. A scan with many splits per core evens out by itself."""
+    return scan.rdd.getNumPartitions() < EVEN_SPLITS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism
 
-    A scan of a few uneven splits leaves most cores idle. One with many splits per core evens out by
-    itself and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < EVEN_SPLITS_PER_CORE * cores else scan
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core an equal share of a small scan before costly per-row work. A large one is not shuffled."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:

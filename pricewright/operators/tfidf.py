@@ -55,7 +55,8 @@ class Vocabulary:
         """The TF-IDF matrix in long form: `(key, term, term_count, weight)`."""
         cells = F.inline(F.arrays_zip("term_indices", "term_counts", "weights"))
         long = self.weigh(rows, text).select(key, cells.alias("term_index", "term_count", "weight"))
-        terms = self.to_frame(rows.sparkSession).select("term_index", "term")
+        # The vocabulary's size is a setting, and joining any other way would flood a task with each common term.
+        terms = F.broadcast(self.to_frame(rows.sparkSession).select("term_index", "term"))
         return long.join(terms, "term_index").select(key, "term", "term_count", "weight")
 
     def save(self, spark: SparkSession, folder: str) -> None:

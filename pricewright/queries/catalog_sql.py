@@ -15,6 +15,12 @@ audited AS (
     FROM finite
 )"""
 
+CATALOG_CSV_EXPORT = """
+SELECT line_no, sample_id, nullif(catalog_content, '') AS catalog_content, nullif(image_link, '') AS image_link,
+       CASE WHEN isfinite(price) THEN price END AS price, nullif(brand, '') AS brand
+FROM catalog_train
+"""
+
 CATALOG_QUALITY_REPORT = f"""
 WITH {_LINK_FILES}, {_AUDITED}
 SELECT count(*) AS row_count,

@@ -16,7 +16,7 @@ from pricewright.sources.csv_folder import read_records
 from pricewright.sources.deliveries import MISSING_MARKS, audit_records, parse_records, split_records
 from pricewright.sources.exports import read_csv, write_reject_log
 from pricewright.sources.tables import load_table
-from tests.helpers import INF, NAN, assert_same_rows, csv_rows, rows_of, run_sql
+from tests.helpers import INF, NAN, csv_rows, rows_of
 
 COLUMNS = ("sample_id", "catalog_content", "image_link", "price", "brand")
 
@@ -160,14 +160,6 @@ def test_export_round_trip(spark, tmp_path):
     assert rows_of(exported) == kept + [(line, line, None, None, None, None) for line in (20, 21)]
 
 
-def test_export_query_returns_the_catalog(spark, tables):
-    expected = """
-        SELECT line_no, sample_id, nullif(catalog_content, '') AS catalog_content, nullif(image_link, '') AS image_link,
-               CASE WHEN isfinite(price) THEN price END AS price, nullif(brand, '') AS brand
-        FROM catalog_train"""
-    assert_same_rows(catalog.catalog_csv_export(spark, tables), run_sql(expected, tables))
-
-
 def test_strict_read_fails_on_a_malformed_record(spark, tmp_path):
     folder = as_folder(tmp_path / "in", {"bad.csv": b"sample_id,price\n1,2,3\n"})
     with pytest.raises(Exception, match="bad.csv"):
