@@ -67,6 +67,7 @@ def download(spark: SparkSession, options: Options) -> None:
 
 def embed(spark: SparkSession, options: Options) -> None:
     """Embed the downloaded pictures, one vector per product."""
+    storage.require(spark, options.pictures, "picture store")
     vectors = embed_stored_pictures(_store(spark, options), options.output, _encoder(spark, options))
     vectors.groupBy("is_placeholder").count().show()
 

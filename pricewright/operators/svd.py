@@ -65,18 +65,17 @@ def fit_svd(
     if width == 0:
         return SvdBasis(axes)
     start = np.random.default_rng(seed).random((width, components + SPARE_DIRECTIONS)) - 0.5
-    block = _unexplored(start * np.sqrt(term_mass)[:, None], np.empty((width, 0)))
     directions = images = np.empty((width, 0))
+    block = _unexplored(start * np.sqrt(term_mass)[:, None], directions)
     for passes in range(1, MAX_PASSES + 1):
         image = _gram_product(rows, block)
         directions, images = np.hstack([directions, block]), np.hstack([images, image])
-        if passes >= MIN_PASSES and (estimate := _estimate(directions, images, components))[1] <= tolerance:
-            break
         block = _unexplored(image, directions)
-        if block.size == 0:
-            estimate = _estimate(directions, images, components)
-            break
-    leading = estimate[0]
+        exhausted = block.size == 0
+        if exhausted or passes >= MIN_PASSES:
+            leading, moved = _estimate(directions, images, components)
+            if exhausted or moved <= tolerance:
+                break
     axes[:, : leading.shape[1]] = leading * np.where(leading.max(axis=0) >= -leading.min(axis=0), 1, -1)
     return SvdBasis(axes)
 
