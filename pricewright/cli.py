@@ -26,7 +26,7 @@ from pricewright.plans.workflow import STAGES, Workflow
 from pricewright.schemas import DELIVERED_LISTING, PRICED_LISTING, TABLES
 from pricewright.session import build_session
 from pricewright.sources import storage
-from pricewright.sources.exports import to_json, write_csv
+from pricewright.sources.exports import read_csv, to_json, write_csv
 from pricewright.sources.folders import list_folder, select_files, stream_folder
 from pricewright.sources.picture_store import PictureFolder, PictureStore, PictureTable
 from pricewright.sources.tables import read_table, stream_parquet
@@ -223,4 +223,5 @@ def _stop_words(spark: SparkSession, options: Options) -> Sequence[str]:
 
 
 def _show_scores(spark: SparkSession, folder: str) -> None:
-    spark.read.csv(f"{folder}/cv_scores", header=True).orderBy("model", "fold").show(SHOWN_ROWS)
+    scores = read_csv(spark, f"{folder}/cv_scores", "model string, fold int, n_rows bigint, smape double")
+    scores.orderBy("model", "fold").show(SHOWN_ROWS)

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricewright.sources import storage
-from pricewright.sources.tables import replacing
+from pricewright.sources.versions import current_version, new_version
 
 # Quotes are doubled. Naming the line separator stops CRLF inside a field from being rewritten as LF.
 DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
-    """Write a folder of UTF-8 CSV files in place of earlier output."""
-    replacing(rows, path).options(**DIALECT).csv(path, header=header)
+    """Write the next version of a folder of UTF-8 CSV files."""
+    with new_version(rows.sparkSession, path) as folder:
+        rows.write.options(**DIALECT).csv(folder, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, failing on a malformed record or a header that contradicts `schema`."""
     strictly = {"header": True, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**DIALECT, **strictly).csv(path, schema)
+    return spark.read.options(**DIALECT, **strictly).csv(current_version(spark, path), schema)
 
 
 def write_reject_log(rejects: DataFrame, path: str) -> None:
-    """Write a headerless log only if there are rejects. A log left by an earlier run is always replaced."""
+    """Write a headerless log only if there are rejects. A log left by an earlier run is always superseded."""
     if storage.exists(rejects.sparkSession, path) or not rejects.isEmpty():
         write_csv(rejects, path, header=False)
 

@@ -18,7 +18,7 @@ class FeatureMatrix:
     names: list[str]
 
     def save(self, folder: str) -> "FeatureMatrix":
-        """Write rows and names in place of earlier output, and return the matrix as stored."""
+        """Write the next version of rows and names, and return the matrix as stored."""
         spark = self.rows.sparkSession
         stored, _ = concurrently(
             spark,

@@ -24,13 +24,21 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Missing {what}: {path}")
 
 
+def subfolders(spark: SparkSession, path: str, names: str) -> list[str]:
+    """The names of the folders directly in `path` that match the pattern `names`."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
+    return [status.getPath().getName() for status in matching if status.isDirectory()]
+
+
 def holds_other_than(spark: SparkSession, path: str, names: str) -> bool:
-    """Whether `path` is a file, or a folder with an entry, whose name does not match the pattern `names`."""
+    """Whether `path` is a file, or a folder with anything but subfolders that match the pattern `names`."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return False
-    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
-    return len(matching) < len(file_system.listStatus(location))
+    return len(subfolders(spark, path, names)) < len(file_system.listStatus(location))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,15 +1,14 @@
 """Parquet tables: the named inputs, job outputs, and the small tables that hold fitted state."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricewright.schemas import TABLES
 from pricewright.sources import storage
+from pricewright.sources.versions import current_version, new_version
 
-# The names of the data files, marks and checksums that a write leaves.
-OUTPUT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
 VECTORS = ("array<double>", "array<float>")
 
 
@@ -31,32 +30,27 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder as Parquet files are added to it."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output. Any other content of `path` is an error, and stays as it is."""
-    if storage.holds_other_than(rows.sparkSession, path, OUTPUT_FILES):
-        raise FileExistsError(f"{path} holds something other than earlier output")
-    return rows.write.mode("overwrite")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(current_version(spark, path))
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of earlier output, and return it as stored."""
+    """Write the next version of a table, and return it as stored."""
     # The elements of vectors hardly ever repeat, and trying a dictionary on them slows the write by half.
     plain = {f"parquet.enable.dictionary#{name}.list.element": False for name, kind in rows.dtypes if kind in VECTORS}
-    replacing(rows, path).options(**plain).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with new_version(rows.sparkSession, path) as folder:
+        rows.write.options(**plain).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read a table that an earlier job wrote; fail, naming `what` was expected, if it is absent."""
+    """Read the current version of a table; fail, naming `what` was expected, if it is absent."""
     storage.require(spark, path, what)
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_version(spark, path))
 
 
 def load_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that is empty until its first write."""
+    """Read a table that grows by appends, and is empty until the first."""
     if storage.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return local_table(spark, [], schema)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.sources import storage
 from pricewright.sources.tables import local_table, save_table
-
-COMMIT_MARK = "_COMMITTED"
+from pricewright.sources.versions import COMMIT_MARK, VERSION
 
 
 @dataclass(frozen=True)
@@ -20,24 +19,29 @@ class AppendTable:
     schema: str
 
     def holds(self, batch_id: int) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{batch_id}/{COMMIT_MARK}")
+        return batch_id in self._committed(str(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if not self.holds(batch_id):
             save_table(rows, f"{self.path}/{batch_id}")
-            storage.write_bytes(self.spark, f"{self.path}/{batch_id}/{COMMIT_MARK}", b"")
 
     def batch_ids(self) -> list[int]:
         """The committed batches, in order."""
-        return sorted(int(mark.split("/")[-2]) for mark in storage.glob(self.spark, f"{self.path}/*/{COMMIT_MARK}"))
+        return sorted(self._committed())
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = [f"{self.path}/{batch_id}" for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        committed = self._committed()
+        folders = [committed[batch_id] for batch_id in (committed if batch_ids is None else batch_ids)]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _committed(self, batches: str = "*") -> dict[int, str]:
+        """The folder of each whole batch whose number matches the pattern `batches`."""
+        marks = storage.glob(self.spark, f"{self.path}/{batches}/{VERSION}/{COMMIT_MARK}")
+        return {int(mark.split("/")[-3]): mark.removesuffix(f"/{COMMIT_MARK}") for mark in marks}
+
 
 class UpsertTable:
     """A table with one row per key, where `merge` picks each key's row among several.

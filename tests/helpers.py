@@ -7,10 +7,11 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.queries.inputs_sql import LABELLED
 from pricewright.schemas import TABLES
+from pricewright.sources.versions import current_version
 
 NAN, INF = math.nan, math.inf
 
@@ -54,9 +55,9 @@ def matrix_of(frame: DataFrame, column: str, *order: str) -> np.ndarray:
 
 
 def csv_rows(folder: Path | str, names: list[str] | None = None) -> list[dict[str, str]]:
-    """The records of a folder of CSV files, in order. Files without a header need the column `names`."""
+    """The current records of a CSV output, in order. Files without a header need the column `names`."""
     records = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(current_version(SparkSession.active(), str(folder))).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file, names)
     return records
