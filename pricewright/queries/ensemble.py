@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from pricewright.execution import concurrently, materialize, scratch_folder
 from pricewright.operators import blending, evaluation
 from pricewright.operators.calibration import fit_compact_curve
-from pricewright.plans.ensemble import Ensemble, write_oof_predictions, write_prices, write_test_predictions
+from pricewright.plans.ensemble import (
+    Ensemble,
+    price_held_out,
+    write_oof_predictions,
+    write_prices,
+    write_test_predictions,
+)
 from pricewright.sources.tables import load_table
 
 
@@ -70,6 +76,17 @@ def ensemble_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.scorecard(Ensemble.fit(oof).price(oof))
 
 
+def held_out_ensemble_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """SMAPE of the blend and of its calibration on folds that neither was fitted on, and pooled as fold -1."""
+    priced = price_held_out(materialize(_complete_oof(spark, tables)))
+    return evaluation.score_prices(priced, {"blend": F.col("price_ens"), "calibrated": F.col("price_ens_cal")})
+
+
+def predicted_vs_true_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """How many out-of-fold products fall in each pair of true and blended price ranges, which double in width."""
+    return evaluation.predicted_vs_true(_blended_oof(spark, tables))
+
+
 def error_by_price_bin(spark: SparkSession, tables: str) -> DataFrame:
     """Where in the price range the blend errs, and in which direction."""
     return evaluation.error_by_price_bin(_blended_oof(spark, tables))

@@ -28,6 +28,8 @@ searched AS (
     FROM (SELECT w_a, w_b, w_c, {SMAPE} AS smape FROM candidates GROUP BY ALL)
 )"""
 
+_BUCKETS = "buckets AS (SELECT range::INTEGER AS bucket, 2 ** range AS lower_edge FROM range(-1074, 1024))"
+
 
 def _priced(scores: str) -> str:
     """The rows of `scores` with their best blend's floored price `p`."""
@@ -113,6 +115,15 @@ FROM binned
 GROUP BY price_bin
 """
 
+PREDICTED_VS_TRUE_PRICES = f"""
+WITH {_SEARCH}, {_BUCKETS}
+SELECT actual.bucket AS true_bucket, predicted.bucket AS predicted_bucket, count(*) AS n_rows, {SMAPE} AS smape
+FROM {_priced("complete")}
+ASOF LEFT JOIN buckets actual ON y >= actual.lower_edge
+ASOF LEFT JOIN buckets predicted ON p >= predicted.lower_edge
+GROUP BY ALL
+"""
+
 PREDICTED_PRICE_HISTOGRAM = f"""
 WITH {_SEARCH}, {_AVERAGED},
 prices AS (
@@ -120,7 +131,7 @@ prices AS (
     UNION ALL
     SELECT y, false FROM oof
 ),
-buckets AS (SELECT range::INTEGER AS bucket, 2 ** range AS lower_edge FROM range(-1074, 1024))
+{_BUCKETS}
 SELECT bucket, lower_edge, count(*) FILTER (is_predicted) AS n_predicted, count(*) FILTER (NOT is_predicted) AS n_true
 FROM prices ASOF JOIN buckets ON price >= lower_edge
 GROUP BY ALL
