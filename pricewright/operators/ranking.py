@@ -1,4 +1,4 @@
-"""Global row numbers without a global window.
+"""Global row numbers and top lists without a global window.
 
 Rows are cut into ordered buckets, each bucket is numbered by its own task, and the sizes of the buckets
 before it are added. Only the bucket boundaries and sizes are ever collected.
@@ -12,13 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.execution import task_count
+from pricewright.execution import materialize, task_count
 from pricewright.functions.vectors import literal_array
 
 BUCKET = "_bucket"
 # Buckets reach tasks by their hash, which evens out only if there are several for each.
 BUCKETS_PER_TASK = 8
 KEYS_PER_BUCKET = 16
+MAX_MERGED_ROWS = 5_000_000
 
 
 def with_range_bucket(rows: DataFrame, key: str) -> DataFrame:
@@ -50,3 +51,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], output: str) ->
 def with_position(rows: DataFrame, key: str, output: str = "row_position") -> DataFrame:
     """Number the rows from 0, without gaps, by their unique numeric `key`."""
     return number_rows(with_range_bucket(rows, key), [key], output)
+
+
+def most_frequent(tallies: DataFrame, key: str, count: str, size: int, max_merged: int = MAX_MERGED_ROWS) -> DataFrame:
+    """The `size` rows with the highest `count`, ties going to the lowest `key`.
+
+    Spark merges the `size` best rows of every partition in one task. Where that makes more than `max_merged`,
+    a histogram of the counts first tells the lowest one that can get in, and rarer keys stay where they are.
+    """
+    if size * task_count(tallies.sparkSession) > max_merged:
+        tallies = materialize(tallies)
+        histogram = tallies.groupBy(count).agg(F.count("*").alias("n_keys")).orderBy(F.desc(count)).take(size)
+        places = accumulate(level.n_keys for level in histogram)
+        lowest = next((level[count] for level, place in zip(histogram, places) if place >= size), 0)
+        tallies = tallies.where(F.col(count) >= lowest)
+    return tallies.orderBy(F.desc(count), key).limit(size)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricewright.execution import concurrently
 from pricewright.functions.text import remove_stop_words, tokenize
 from pricewright.operators.listing_features import TEXT
+from pricewright.operators.ranking import most_frequent
 from pricewright.sources.tables import load_state, save_state
 
 MAX_STOP_WORDS = 10_000
@@ -92,7 +93,7 @@ def fit_vocabulary(rows: DataFrame, max_terms: int, stop_words: Sequence[str] =
 
     tallies = rows.select(_words(text, stop_words)).mapInArrow(tally, TALLY)
     counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("total_count", "doc_count")))
-    kept = counts.orderBy(F.desc("total_count"), "term").limit(max_terms)
+    kept = most_frequent(counts, "term", "total_count", max_terms)
     table, n_documents = concurrently(rows.sparkSession, kept.toArrow, rows.count)
     idf = np.log((1 + n_documents) / (1 + table["doc_count"].to_numpy())) + 1
     return Vocabulary(table.append_column("idf", pa.array(idf)).sort_by("term"), tuple(stop_words))
@@ -115,7 +116,7 @@ def frequent_terms(rows: DataFrame, max_terms: int, error_share: float = 5e-6, t
 
     tallies = rows.select(_words(text)).mapInArrow(tally, "term string, count bigint")
     estimates = tallies.groupBy("term").agg(F.sum("count").alias("est_count"))
-    return estimates.orderBy(F.desc("est_count"), "term").limit(max_terms)
+    return most_frequent(estimates, "term", "est_count", max_terms)
 
 
 def _words(text: str, stop_words: Sequence[str] = ()) -> Column:

@@ -11,8 +11,9 @@ from pricewright.execution import concurrently, installments, materialize, scrat
 from pricewright.operators.folds import stratified_folds
 from pricewright.operators.lookup import hot_keys, lookup
 from pricewright.operators.moments import moments_by_group
-from pricewright.operators.ranking import with_position
+from pricewright.operators.ranking import most_frequent, with_position
 from pricewright.queries import catalog, folds, text, training_logs, vectors
+from pricewright.sources.folders import list_folder
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 ROWS = 30_000
@@ -73,6 +74,28 @@ def test_row_level_plans_stay_distributed_and_in_the_jvm(spark, small_tables, no
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow", plan_of(query(spark, small_tables)))
 
 
+def test_a_folder_listing_is_broadcast_only_while_it_is_small(spark, tmp_path):
+    def is_broadcast() -> bool:
+        wanted = spark.range(10**9).selectExpr("string(id) AS file_path")
+        return "Broadcast" in plan_of(wanted.join(list_folder(spark, str(tmp_path)), "file_path", "left_anti"))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        assert is_broadcast()
+        for name in np.random.default_rng(16).integers(2**60, size=2000):
+            (tmp_path / f"{name}.jpg").touch()
+        assert not is_broadcast()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("size", [1, 10, 25, 500])
+def test_the_top_list_is_the_same_when_rare_keys_are_dropped_first(spark, size):
+    tallies = spark.range(100).selectExpr("string(id) AS term", "id % 10 + 1 AS count")
+    expected = sorted(rows_of(tallies), key=lambda row: (-row[1], row[0]))[:size]
+    assert [tuple(row) for row in most_frequent(tallies, "term", "count", size, max_merged=0).collect()] == expected
+
+
 def test_scans_read_only_what_a_query_needs(spark, small_tables):
     assert "ReadSchema: struct<image_link:string>" in plan_of(catalog.shared_image_files(spark, small_tables))
     assert "catalog_content" not in plan_of(folds.brand_target_encoding(spark, small_tables))
