@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently, installments, materialize, scratch_folder, shared_folder, spread
+from pricewright.operators import boosting
 from pricewright.operators.folds import stratified_folds
 from pricewright.operators.lookup import hot_keys, lookup
 from pricewright.operators.moments import moments_by_group
@@ -107,6 +108,13 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_a_booster_splits_rows_that_are_too_many_for_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting.Booster, "_grow", lambda booster, rows, held_out: largest_task_share(rows))
+    rows = spark.range(1000, numPartitions=1).selectExpr("id % 2 AS fold", "array(id / 3) AS features", "1D AS y_log")
+    assert max(boosting.WIDE_BOOSTER.fit_folds(rows, n_folds=2)) < 0.25
+
+
 def test_moments_do_not_depend_on_how_rows_are_split(spark):
     matrix = np.random.default_rng(14).normal(size=(90, 3))
     rows = spark.createDataFrame(list(enumerate(matrix.tolist())), "id int, vector array<double>")
