@@ -10,17 +10,15 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.execution import spread
-from pricewright.operators.alignment import stack_splits
 from pricewright.operators.encoders import GridEncoder, OnnxEncoder
 from pricewright.operators.pictures import Encoder
 from pricewright.operators.tfidf import collect_stop_words
-from pricewright.plans.baseline import train_baseline
+from pricewright.plans.baseline import run_baseline, train_baseline
 from pricewright.plans.downloads import download_pictures, fetch_catalog_links
 from pricewright.plans.ingest import ingest_folder
 from pricewright.plans.picture_embedding import embed_stored_pictures, load_picture_vectors
 from pricewright.plans.quality import audit_catalog
 from pricewright.plans.repricing import MultimodalPricer
-from pricewright.plans.text_features import build_text_features
 from pricewright.plans.training import TrainingSettings
 from pricewright.plans.workflow import STAGES, Workflow
 from pricewright.schemas import DELIVERED_LISTING, PRICED_LISTING, TABLES
@@ -74,9 +72,11 @@ def embed(spark: SparkSession, options: Options) -> None:
 
 def baseline(spark: SparkSession, options: Options) -> None:
     """Build the text features of a catalog and cross-validate the text-only price models on them."""
-    train, text_folder = spread(_catalog(spark, options)), f"{options.output}/text_features"
-    build_text_features(stack_splits(train), text_folder)
-    train_baseline(train, text_folder, _stop_words(spark, options), options.output, _settings(options))
+    train, stop_words = spread(_catalog(spark, options)), _stop_words(spark, options)
+    if options.text_features:
+        train_baseline(train, options.text_features, stop_words, options.output, _settings(options))
+    else:
+        run_baseline(train, stop_words, options.output, _settings(options))
     _show_scores(spark, options.output)
 
 
@@ -147,7 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(fetch, "catalog output", hosts)
     add(download, "catalog pictures failure_log", hosts, store)
     add(embed, "pictures output", store, encoder)
-    add(baseline, "catalog output", training).add_argument("--stop-words", help="text file with one word per line")
+    text_only = add(baseline, "catalog output", training)
+    text_only.add_argument("--stop-words", help="text file with one word per line")
+    text_only.add_argument("--text-features", help="text features that an earlier run stored for this catalog")
     pricing = add(price, "train_csv test_csv pictures output", hosts, store, encoder, training)
     pricing.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished before")
     add(reprice, "catalog vectors workflow output", pricer)

@@ -1,6 +1,7 @@
 """How jobs use the cluster: the shared scratch folder, lineage cuts, parallelism and concurrent actions."""
 
 import math
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -79,8 +80,7 @@ def installments(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
         yield laid_out.where(F.col("installment") == number).drop("installment")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions side by side, all or `at_once` of them, and return their results in order."""
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        return list(pool.map(operator.call, [inheritable_thread_target(spark)(action) for action in actions]))

@@ -1,6 +1,7 @@
 """What the jobs promise on a cluster: hot keys are split, plans stay distributed and state is shared."""
 
 import re
+import threading
 from types import SimpleNamespace
 
 import numpy as np
@@ -115,6 +116,14 @@ def test_a_booster_splits_rows_that_are_too_many_for_their_tasks(spark, monkeypa
     assert max(boosting.WIDE_BOOSTER.fit_folds(rows, n_folds=2)) < 0.25
 
 
+def test_folds_are_fitted_in_turn_when_one_fills_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting.Booster, "_grow", lambda booster, rows, _: rows.count() and threading.get_ident())
+    rows = spark.range(10 * spark.sparkContext.defaultParallelism)
+    rows = rows.selectExpr("id % 3 AS fold", "array(id / 3) AS features", "1D AS y_log")
+    assert len(set(boosting.WIDE_BOOSTER.fit_folds(rows, n_folds=3))) == 1
+
+
 def test_moments_do_not_depend_on_how_rows_are_split(spark):
     matrix = np.random.default_rng(14).normal(size=(90, 3))
     rows = spark.createDataFrame(list(enumerate(matrix.tolist())), "id int, vector array<double>")
