@@ -2,6 +2,7 @@
 
 import re
 import threading
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -76,6 +77,22 @@ def test_row_level_plans_stay_distributed_and_in_the_jvm(spark, small_tables, no
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow", plan_of(query(spark, small_tables)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [catalog.flag_local_images, folds.stratified_folds, folds.brand_target_encoding, vectors.missing_image_vectors],
+    ids=lambda query: query.__name__,
+)
+def test_a_result_stays_whole_when_all_shuffle_files_are_lost_halfway(spark, tables, no_shortcuts, query):
+    context, rows = spark.sparkContext, query(spark, tables).rdd
+    parts = list(range(rows.getNumPartitions()))
+    before = context.runJob(rows, iter, parts[::2])
+    env = context._jsc.sc().env()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    after = context.runJob(rows, iter, parts[1::2])
+    assert before and after
+    assert Counter(before + after) == Counter(query(spark, tables).collect())
+
+
 def test_a_folder_listing_is_broadcast_only_while_it_is_small(spark, tmp_path):
     def is_broadcast() -> bool:
         wanted = spark.range(10**9).selectExpr("string(id) AS file_path")
