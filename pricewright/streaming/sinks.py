@@ -30,9 +30,11 @@ class AppendTable:
         return sorted(self._committed())
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        committed = self._committed()
-        folders = [committed[batch_id] for batch_id in (committed if batch_ids is None else batch_ids)]
+        """The rows of the given batches, found without listing the others, or of all."""
+        if batch_ids is None:
+            folders = list(self._committed().values())
+        else:
+            folders = [self._committed(str(batch_id))[batch_id] for batch_id in batch_ids]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
