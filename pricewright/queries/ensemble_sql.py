@@ -5,6 +5,9 @@ from pricewright.queries.inputs_sql import QUANTILE_BINS, SMAPE
 _FINITE_SCORES = ", ".join(f"CASE WHEN isfinite(log_{model}) THEN log_{model} END AS log_{model}" for model in "abc")
 _BLENDED = "w_a * (exp(log_a) - 1) + w_b * (exp(log_b) - 1) + w_c * (exp(log_c) - 1)"
 
+# A row without prices counts for nothing, but keeps every line of a report when nothing was scored.
+_UNSCORED_ROW = "UNION ALL BY NAME SELECT NULL AS y"
+
 _OOF = f"""oof AS (
     SELECT DISTINCT sample_id, fold, CASE WHEN isfinite(price_true) THEN price_true ELSE 0 END AS y, {_FINITE_SCORES}
     FROM oof_scores
@@ -20,7 +23,7 @@ _SEARCH = f"""{_OOF},
 complete AS (SELECT * FROM oof WHERE log_a + log_b + log_c IS NOT NULL),
 candidates AS (
     SELECT *, (cell // 5) / 4 AS w_a, (cell % 5) / 4 AS w_b, 1 - w_a - w_b AS w_c, {_BLENDED} AS p
-    FROM (SELECT *, unnest(range(25)) AS cell FROM complete)
+    FROM (SELECT *, unnest(range(25)) AS cell FROM (FROM complete {_UNSCORED_ROW}))
     WHERE w_c >= 0
 ),
 searched AS (
@@ -87,7 +90,7 @@ WITH {_CALIBRATED}, {_AVERAGED},
 interpolated AS (
     SELECT sample_id, test.p,
            coalesce(below.fitted + (above.fitted - below.fitted) * (test.p - below.p) / nullif(above.p - below.p, 0),
-                    below.fitted, above.fitted) AS fitted
+                    below.fitted, above.fitted, test.p) AS fitted
     FROM {_priced("averaged")} test
     ASOF LEFT JOIN curve below ON test.p >= below.p
     ASOF LEFT JOIN curve above ON test.p <= above.p
@@ -101,9 +104,9 @@ WITH {_CALIBRATED},
 stages AS (
     SELECT y, unnest(['a', 'b', 'c', 'blend', 'calibrated']) AS stage,
            unnest([exp(log_a) - 1, exp(log_b) - 1, exp(log_c) - 1, p, price_ens_cal]) AS p
-    FROM calibrated
+    FROM (FROM calibrated {_UNSCORED_ROW})
 )
-SELECT stage, count(*) AS n_rows, {SMAPE} AS smape, stage IN ('blend', 'calibrated') AS optimistic
+SELECT stage, count(y) AS n_rows, {SMAPE} AS smape, stage IN ('blend', 'calibrated') AS optimistic
 FROM stages
 GROUP BY stage
 """

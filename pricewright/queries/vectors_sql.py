@@ -64,9 +64,9 @@ WITH cells AS (
     SELECT generate_subscripts(vec, 1) - 1 AS pos, unnest(vec)::DOUBLE AS x FROM image_vectors WHERE len(vec) = 160
 ),
 finite AS (SELECT pos, CASE WHEN isfinite(x) THEN x END AS x FROM cells)
-SELECT pos::INTEGER AS pos, 'clip_' || pos AS feature, count(x) AS n_finite, count(*) - count(x) AS n_other,
+SELECT pos::INTEGER AS pos, 'clip_' || pos AS feature, count(x) AS n_finite, count(finite.pos) - count(x) AS n_other,
        min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
-FROM finite
+FROM range(160) positions(pos) LEFT JOIN finite USING (pos)
 GROUP BY ALL
 """
 
