@@ -36,10 +36,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the next version of a table, and return it as stored."""
-    # The elements of vectors hardly ever repeat, and trying a dictionary on them slows the write by half.
-    plain = {f"parquet.enable.dictionary#{name}.list.element": False for name, kind in rows.dtypes if kind in VECTORS}
     with new_version(rows.sparkSession, path) as folder:
-        rows.write.options(**plain).parquet(folder)
+        rows.write.options(**_write_options(rows)).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -72,3 +70,16 @@ def save_state(spark: SparkSession, path: str, **columns) -> None:
 def load_state(spark: SparkSession, path: str) -> pa.Table:
     """Read back what `save_state` stored, in the same order."""
     return read_table(spark, path, "fitted state").toArrow().sort_by("pos")
+
+
+def _write_options(rows: DataFrame) -> dict:
+    """Vectors and pictures hardly ever repeat and pictures come compressed, so encoding them only slows the write."""
+    options = {}
+    for name, kind in rows.dtypes:
+        if kind in VECTORS:
+            options[f"parquet.enable.dictionary#{name}.list.element"] = False
+        elif kind == "binary":
+            options[f"parquet.enable.dictionary#{name}"] = False
+            options[f"parquet.column.statistics.enabled#{name}"] = False
+            options["compression"] = "none"
+    return options
