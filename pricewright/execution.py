@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.sources import storage
+
 EVEN_SPLITS_PER_CORE = 3
 
 
@@ -35,6 +38,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pricewright/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = storage.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -46,6 +60,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def part_count(scan: DataFrame) -> int:
+    """How many parts to cut work into that is as large as `scan`, so that parts do not grow with the data."""
+    return max(task_count(scan.sparkSession), scan.rdd.getNumPartitions())
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether uneven splits could leave most cores idle. A scan with many splits per core evens out by itself."""
     return scan.rdd.getNumPartitions() < EVEN_SPLITS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism

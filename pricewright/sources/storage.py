@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, and not a folder, is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
@@ -26,7 +26,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def subfolders(spark: SparkSession, path: str, names: str) -> list[str]:
     """The names of the folders directly in `path` that match the pattern `names`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(names))
@@ -35,7 +35,7 @@ def subfolders(spark: SparkSession, path: str, names: str) -> list[str]:
 
 def holds_other_than(spark: SparkSession, path: str, names: str) -> bool:
     """Whether `path` is a file, or a folder with anything but subfolders that match the pattern `names`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return False
     return len(subfolders(spark, path, names)) < len(file_system.listStatus(location))
@@ -43,13 +43,13 @@ def holds_other_than(spark: SparkSession, path: str, names: str) -> bool:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -60,7 +60,7 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -70,7 +70,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -78,6 +78,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and its object for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
