@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import literal_table, unwrap, whole_text, wrapped
-from pricewright.llm.language_mixture import confidence, infer_proportions
+from pricewright.llm.language_mixture import confidence, infer_proportions, sum_by_text
 from pricewright.llm.words import RUN_BYTES, Words, as_bytes, runs
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, languages array<string>, proportions array<double>"
 
 MAX_ORDER = 4
-BUCKET_BITS = 17
-BUCKETS = 1 << BUCKET_BITS
+# Single bytes and pairs have a bucket each in the lower half. Longer n-grams are hashed into the upper half.
+BUCKETS = 2 << 16
 # The model is broadcast and takes half a megabyte a language.
 MAX_LANGUAGES = 512
 # No word speaks against a language by more than this many nats, so that one odd word cannot add a language.
@@ -36,7 +36,7 @@ SPREAD = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_frequencies` has a row for each of `languages` and a column for each bucket of hashed n-grams."""
+    """`log_frequencies` has a row for each of `languages` and a column for each bucket of n-grams."""
 
     languages: tuple[str, ...]
     log_frequencies: np.ndarray
@@ -72,9 +72,10 @@ class LanguageModel:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add the `languages` of each whole `text`, largest first, and the `proportions` of its words in them.
 
-        `lang_pred` is the largest, of tied ones the first in the alphabet. `score` is its proportion times the
-        confidence in the set, which is low if nothing in the text tells the learned languages apart. A text that
-        is null or has no letter is `und` with score 0 and no languages, as is any text if nothing was learned.
+        `lang_pred` is the largest, of tied ones the first in the alphabet. `score` is its proportion, times the
+        confidence in the set, times the share of byte pairs that are familiar, so an unknown script scores near 0.
+        A text that is null or has no letter is `und` with score 0 and no languages, as is any text if nothing
+        was learned. Rows are judged one by one, without a shuffle.
         """
         found = documents.select(wrapped(), self._prediction(documents).alias("found")).select("*", "found.*")
         return unwrap(found, "lang_pred", "score", "languages", "proportions")
@@ -119,10 +120,12 @@ def _predict(texts: pa.Array, languages: tuple[str, ...], log_frequencies: np.nd
     judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(languages)
     if judged.any():
         words = _words(texts.filter(judged))
-        likelihoods = _word_likelihoods(words.vocabulary, log_frequencies).take(words.codes, axis=1)
+        likelihoods, familiarity = _judge_words(words.vocabulary, log_frequencies)
+        likelihoods = likelihoods.take(words.codes, axis=1)
         found = infer_proportions(likelihoods, words.counts, LANGUAGE_PENALTY)
         proportions[judged, :-1] = found.T
-        score[judged] = found.max(axis=0) * confidence(likelihoods, words.counts, found > 0)
+        familiar = sum_by_text(familiarity[words.codes], words.counts) / words.counts
+        score[judged] = found.max(axis=0) * confidence(likelihoods, words.counts, found > 0) * familiar
 
     order = np.argsort(-proportions, axis=1, kind="stable")
     proportions = np.take_along_axis(proportions, order, axis=1)
@@ -141,12 +144,15 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(texts), NOT_LETTERS)
 
 
-def _word_likelihoods(vocabulary: pa.Array, log_frequencies: np.ndarray) -> np.ndarray:
-    """Language by word, as a share of the word's best. The orders overlap, so their evidence is averaged."""
+def _judge_words(vocabulary: pa.Array, log_frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's likelihoods (language by word) as shares of its best, and its share of familiar byte pairs."""
     orders, lengths = _ngram_buckets(vocabulary)
+    is_familiar = log_frequencies.max(axis=0) > log_frequencies.min()
+    # The orders overlap, so their evidence is averaged.
     by_byte = sum(log_frequencies.take(buckets, axis=1) for buckets in orders)
     by_word = np.add.reduceat(by_byte, np.cumsum(lengths) - lengths, axis=1) / MAX_ORDER
-    return np.exp(np.maximum(by_word - by_word.max(axis=0), -MAX_EVIDENCE))
+    likelihoods = np.exp(np.maximum(by_word - by_word.max(axis=0), -MAX_EVIDENCE))
+    return likelihoods, sum_by_text(is_familiar[orders[1]], lengths) / lengths
 
 
 def _ngram_buckets(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -159,8 +165,8 @@ def _ngram_buckets(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     earlier = ngrams = np.insert(content, offsets[1:], blank).astype(np.uint32)
     starts = offsets[:-1] + np.arange(len(vocabulary))
     orders = []
-    for _ in range(MAX_ORDER):
-        orders.append((ngrams * SPREAD >> (32 - BUCKET_BITS)).astype(np.intp))
+    for order in range(1, MAX_ORDER + 1):
+        orders.append((ngrams if order <= 2 else (ngrams * SPREAD >> 16) + BUCKETS // 2).astype(np.intp))
         earlier = np.roll(earlier, 1)
         earlier[starts] = blank
         ngrams = ngrams << 8 | earlier
