@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.execution import part_count, spread
+from pricewright.execution import spread
 from pricewright.functions.vectors import literal_array
 from pricewright.llm.cutting_stock import merge_lengths, plan_patterns
 from pricewright.llm.frames import doc_id, literal_table, settle, unwrap, whole_text, wrapped
@@ -20,7 +20,8 @@ from pricewright.llm.words import from_bytes, runs
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = "size_class int, first_rank long, end_rank long, per_sequence int, first_sequence long"
-MAX_SALTS = 4096
+# The counts of the salted parts, at most this many a size class, are broadcast.
+SALTS = 1024
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -115,8 +116,7 @@ def _places(patterns: np.ndarray, uses: np.ndarray) -> list[dict]:
 
 def _rank_in_class(pieces: DataFrame) -> DataFrame:
     """Add `rank`, from 0 in each `size_class`. One class may hold most pieces, so it is numbered in salted parts."""
-    salts = min(part_count(pieces), MAX_SALTS)
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
     before = F.sum("count").over(Window.partitionBy("size_class").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("size_class", "salt").count().select("size_class", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("size_class", "salt").orderBy("length", "doc_id", "start")) - 1
