@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.queries.inputs_sql import LABELLED
-from pricewright.schemas import TABLES
 from pricewright.sources.versions import current_version
 
 NAN, INF = math.nan, math.inf
@@ -19,9 +18,8 @@ NAN, INF = math.nan, math.inf
 def run_sql(sql: str, tables: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(tables, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql).arrow())
 
 
