@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRICE_FLOOR = 0.01
-# A little above this log price, the price itself overflows.
-MAX_LOG_PRICE = 700.0
 
 # Spark's own casts also take "Infinity", "1d" and hexadecimal, so text is matched first.
 INTEGER = r"\A *+[+-]?[0-9]++ *+\z"

@@ -19,7 +19,6 @@ from pricewright.execution import task_count
 from pricewright.sources.tables import load_state, save_state
 
 MIN_PASSES = 3
-MAX_PASSES = 8
 SPARE_DIRECTIONS = 16
 TERMS_PER_RANGE = 512
 
@@ -52,13 +51,19 @@ class SvdBasis:
 
 
 def fit_svd(
-    rows: DataFrame, term_mass: np.ndarray, components: int, tolerance: float = 0.05, seed: int = 42
+    rows: DataFrame,
+    term_mass: np.ndarray,
+    components: int,
+    tolerance: float = 0.05,
+    max_passes: int = 16,
+    seed: int = 42,
 ) -> SvdBasis:
     """Fit on materialized `rows`.
 
     `term_mass` is a rough squared norm per column; it aims the random start at the heavy terms. Every pass
     yields two successive estimates of the singular values, and the fit ends when none of them moves by
-    more than `tolerance`. The error that remains is then about half of that.
+    more than `tolerance`. The error that remains is then about half of that. A fit that needs more than
+    `max_passes` raises.
     """
     width = len(term_mass)
     axes = np.zeros((max(width, 1), components), np.float32)
@@ -67,7 +72,7 @@ def fit_svd(
     start = np.random.default_rng(seed).random((width, components + SPARE_DIRECTIONS)) - 0.5
     directions = images = np.empty((width, 0))
     block = _unexplored(start * np.sqrt(term_mass)[:, None], directions)
-    for passes in range(1, MAX_PASSES + 1):
+    for passes in range(1, max_passes + 1):
         image = _gram_product(rows, block)
         directions, images = np.hstack([directions, block]), np.hstack([images, image])
         block = _unexplored(image, directions)
@@ -76,6 +81,8 @@ def fit_svd(
             leading, moved = _estimate(directions, images, components)
             if exhausted or moved <= tolerance:
                 break
+    else:
+        raise ArithmeticError(f"The singular values did not settle to {tolerance} within {max_passes} passes")
     axes[:, : leading.shape[1]] = leading * np.where(leading.max(axis=0) >= -leading.min(axis=0), 1, -1)
     return SvdBasis(axes)
 
