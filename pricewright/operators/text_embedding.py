@@ -12,6 +12,7 @@ from pricewright.execution import concurrently, materialize
 from pricewright.operators.listing_features import TEXT
 from pricewright.operators.svd import SvdBasis, fit_svd
 from pricewright.operators.tfidf import Vocabulary, fit_vocabulary
+from pricewright.sources.versions import require_whole, saving_together
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,16 @@ class TextEmbedder:
         return _project(_weigh(self.vocabulary, rows), self.basis)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        concurrently(
-            spark,
-            lambda: self.vocabulary.save(spark, f"{folder}/vocabulary"),
-            lambda: self.basis.save(spark, f"{folder}/basis"),
-        )
+        with saving_together(spark, folder, "text embedder"):
+            concurrently(
+                spark,
+                lambda: self.vocabulary.save(spark, f"{folder}/vocabulary"),
+                lambda: self.basis.save(spark, f"{folder}/basis"),
+            )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextEmbedder":
+        require_whole(spark, folder, "text embedder")
         parts = concurrently(
             spark,
             lambda: Vocabulary.load(spark, f"{folder}/vocabulary"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.execution import concurrently
 from pricewright.sources import storage
 from pricewright.sources.tables import load_state, read_table, save_state, save_table
+from pricewright.sources.versions import require_whole, saving_together
 
 
 @dataclass(frozen=True)
@@ -20,16 +21,22 @@ class FeatureMatrix:
     def save(self, folder: str) -> "FeatureMatrix":
         """Write the next version of rows and names, and return the matrix as stored."""
         spark = self.rows.sparkSession
-        stored, _ = concurrently(
-            spark,
-            lambda: save_table(self.rows, f"{folder}/matrix"),
-            lambda: save_state(spark, f"{folder}/names", feature=pa.array(self.names, pa.string())),
-        )
+        with saving_together(spark, folder, "feature matrix"):
+            stored, _ = concurrently(
+                spark,
+                lambda: save_table(self.rows, f"{folder}/matrix"),
+                lambda: save_state(spark, f"{folder}/names", feature=pa.array(self.names, pa.string())),
+            )
         return FeatureMatrix(stored, self.names)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureMatrix":
-        """Read a stored matrix; fail if its rows or its names are absent."""
+        """Read a stored matrix; fail if its rows or its names are absent, or do not belong together."""
+        require_whole(spark, folder, "feature matrix")
         rows = read_table(spark, f"{folder}/matrix", "feature matrix")
         storage.require(spark, f"{folder}/names", "feature names")
-        return cls(rows, load_state(spark, f"{folder}/names")["feature"].to_pylist())
+        names = load_state(spark, f"{folder}/names")["feature"].to_pylist()
+        for row in rows.select("features").dropna().take(1):
+            if len(row.features) != len(names):
+                raise ValueError(f"{folder} has {len(names)} names for {len(row.features)} features")
+        return cls(rows, names)

@@ -14,6 +14,7 @@ from pricewright.sources import storage
 
 VERSION = "v[0-9]*"
 COMMIT_MARK = "_COMMITTED"
+WHOLE = b"whole"
 
 
 @contextmanager
@@ -40,5 +41,23 @@ def current_version(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def saving_together(spark: SparkSession, folder: str, what: str) -> Iterator[None]:
+    """Mark the parts of `what`, which the block saves under `folder`, as torn until the block has ended well."""
+    storage.write_bytes(spark, _seal(folder, what), b"")
+    yield
+    storage.write_bytes(spark, _seal(folder, what), WHOLE)
+
+
+def require_whole(spark: SparkSession, folder: str, what: str) -> None:
+    """Fail if the parts of `what` may stem from different saves."""
+    if storage.exists(spark, _seal(folder, what)) and storage.read_bytes(spark, _seal(folder, what)) != WHOLE:
+        raise RuntimeError(f"The last save of the {what} in {folder} has not finished; run it again")
+
+
+def _seal(folder: str, what: str) -> str:
+    return f"{folder}/_{what.upper().replace(' ', '_')}"
+
+
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in storage.subfolders(spark, path, VERSION) if name[1:].isdecimal()]
