@@ -47,6 +47,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just this path, for readers that take patterns."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     file_system, location = resolve(spark, path)

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
@@ -126,10 +127,18 @@ def test_absent_input_is_named(spark, tmp_path):
         ingest_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "catalog"))
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 150])
-def test_large_files_are_cut_between_records(spark, tmp_path, piece_bytes):
+@contextmanager
+def blocks_of(spark, size: int):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_and_their_numbers_do_not_depend_on_where_files_are_cut(spark, tmp_path):
     # Made-up text whose lines look like records of their own.
-    draw, files = random.Random(piece_bytes), {}
+    draw, files = random.Random(7), {}
     for name, line_end in (("lf.csv", "\n"), ("crlf.csv", "\r\n")):
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=line_end)
@@ -139,8 +148,25 @@ def test_large_files_are_cut_between_records(spark, tmp_path, piece_bytes):
         files[name] = text.getvalue().encode()
     files["stray.csv"] = files["lf.csv"] + b'60,5" pipe,\xff\n61,"a\nb",c'
     files["indented.csv"] = b"\n" * 200 + files["lf.csv"]
-    records = parse_records(read_records(spark, as_folder(tmp_path / "in", files), piece_bytes), PRICED_LISTING)
-    assert [row[1:] for row in rows_of(records, "record_no", "file_name", *COLUMNS)] == load_by_hand(files)
+    folder, found = as_folder(tmp_path / "in [1]", files), []
+    for size in (61, 2**20):
+        with blocks_of(spark, size):
+            records = parse_records(read_records(spark, folder), PRICED_LISTING)
+        found.append(rows_of(records, "record_no", "file_name", *COLUMNS))
+    assert found[0] == found[1]
+    assert [row[1:] for row in found[0]] == load_by_hand(files)
+
+
+@pytest.mark.parametrize(
+    ("second", "numbers"),
+    [(b"line_no,sample_id\n9,3\n", [7, 4, 9]), (b"line_no,sample_id\n4,3\n", [1, 2, 4]), (b"sample_id\n3\n", [1, 2, 4])],
+    ids=["unique", "repeated", "absent"],
+)
+def test_delivered_line_numbers_are_kept_only_if_they_are_a_key(spark, tmp_path, second, numbers):
+    folder = as_folder(tmp_path / "in", {"a+1 %.csv": b"line_no,sample_id\n7,1\n4,2\n", "b.csv": second})
+    loaded = ingest_folder(spark, folder, str(tmp_path / "catalog"), PRICED_LISTING)
+    expected = zip([1, 2, 3], numbers, ["a+1 %.csv", "a+1 %.csv", "b.csv"])
+    assert rows_of(loaded, "sample_id", "line_no", "file_name") == list(expected)
 
 
 def test_queries_on_the_delivered_files(spark, tables):
