@@ -24,8 +24,9 @@ from pricewright.plans.workflow import STAGES, Workflow
 from pricewright.schemas import DELIVERED_LISTING, PRICED_LISTING, TABLES
 from pricewright.session import build_session
 from pricewright.sources import storage
+from pricewright.sources.csv_folder import stream_lines
 from pricewright.sources.exports import read_csv, to_json, write_csv
-from pricewright.sources.folders import list_folder, select_files, stream_folder
+from pricewright.sources.folders import list_folder, select_files
 from pricewright.sources.picture_store import PictureFolder, PictureStore, PictureTable
 from pricewright.sources.tables import read_table, stream_parquet
 from pricewright.sources.transports import MAX_IN_FLIGHT, HttpTransport, ReplayTransport, Transport
@@ -33,6 +34,7 @@ from pricewright.streaming.catalog import CatalogIngest, CatalogProfile, Product
 from pricewright.streaming.job import StreamJob
 from pricewright.streaming.models import EarlyStopping, PriceScoring
 from pricewright.streaming.pictures import LinkFetch, PictureEmbeddings
+from pricewright.streaming.sinks import BATCH
 
 Options = argparse.Namespace
 SHOWN_ROWS = 50
@@ -173,14 +175,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _catalog(spark: SparkSession, options: Options) -> DataFrame:
-    return read_table(spark, options.catalog, "catalog").drop("file_name")
+    return read_table(spark, options.catalog, "catalog").drop("file_name", BATCH)
 
 
 def _stream(spark: SparkSession, options: Options) -> tuple[StreamJob, DataFrame]:
     output, listings = options.output, partial(stream_parquet, spark, options.source, PRICED_LISTING)
     match options.job:
         case "ingest":
-            return CatalogIngest(spark, output), stream_folder(spark, options.source, "*.[cC][sS][vV]")
+            return CatalogIngest(spark, output), stream_lines(spark, options.source)
         case "profile":
             return CatalogProfile(spark, output), listings()
         case "features":

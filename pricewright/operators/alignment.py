@@ -48,14 +48,15 @@ def usable_vectors(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.where((F.size("vec") == width) & has_direction(F.col("vec")))
 
 
+def latest_vectors(vectors: DataFrame) -> DataFrame:
+    """The `vector_no` and `vec` that were written last for each `sample_id`."""
+    per_product = vectors.dropna(subset="sample_id").groupBy("sample_id")
+    return per_product.agg(F.max("vector_no").alias("vector_no"), F.max_by("vec", "vector_no").alias("vec"))
+
+
 def attach_latest_vectors(listings: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the `vector_no` and `vec` that were written last for the listing's product; null without any."""
-    latest = (
-        vectors.dropna(subset="sample_id")
-        .groupBy("sample_id")
-        .agg(F.max("vector_no").alias("vector_no"), F.max_by("vec", "vector_no").alias("vec"))
-    )
-    return lookup(listings, latest, "sample_id", spread_by="line_no")
+    """Add the `latest_vectors` of the listing's product; null without any."""
+    return lookup(listings, latest_vectors(vectors), "sample_id", spread_by="line_no")
 
 
 def attach_embeddings(listings: DataFrame, vectors: DataFrame, width: int) -> DataFrame:

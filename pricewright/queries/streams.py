@@ -16,7 +16,7 @@ from pricewright.streaming.pictures import LinkFetch, PictureEmbeddings
 def stream_catalog_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The typed catalog, loaded from CSV files as they are delivered."""
     job = CatalogIngest(spark, scratch_folder(spark, "catalog-stream"))
-    return job.catch_up(stream_table(spark, tables, "catalog_files"))
+    return job.catch_up(stream_table(spark, tables, "catalog_files")).drop("line_no")
 
 
 def stream_numeric_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -63,6 +63,13 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     file_system, location = resolve(spark, path)

@@ -29,18 +29,23 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder as Parquet files are added to it."""
+    """Follow a folder as Parquet files are added to it or to its subfolders, such as another stream's batches."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(current_version(spark, path))
+    return reader.parquet(current_version(spark, path), recursiveFileLookup=True)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the next version of a table, and return it as stored."""
     with new_version(rows.sparkSession, path) as folder:
-        rows.write.options(**_write_options(rows)).parquet(folder)
+        write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write to a new folder, with the encodings that suit vectors and pictures."""
+    rows.write.options(**_write_options(rows)).parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     """Read the current version of a table; fail, naming `what` was expected, if it is absent."""
     storage.require(spark, path, what)

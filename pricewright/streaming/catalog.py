@@ -8,10 +8,12 @@ from pricewright.operators.alignment import first_per_product
 from pricewright.operators.listing_features import NUMERIC_FEATURES, with_numeric_features
 from pricewright.operators.profiling import numeric_aggregates
 from pricewright.schemas import DELIVERED_LISTING
-from pricewright.sources.deliveries import parse_records, split_records
+from pricewright.sources.csv_folder import assemble_records, lines_of_files
+from pricewright.sources.deliveries import parse_records
 from pricewright.streaming.job import StreamJob, first_sightings
 from pricewright.streaming.sinks import AppendTable, UpsertTable
 
+LINE_NUMBERS_PER_BATCH = 2**38
 PRODUCT_FEATURES = (
     "sample_id bigint, line_no bigint, text_len bigint, num_words bigint, num_digits bigint, "
     "ipq bigint, weight_g double, volume_ml double"
@@ -23,15 +25,21 @@ COUNTERS = (
 
 
 class CatalogIngest(StreamJob):
-    """Appends the records of arriving `(file_name, content)` deliveries to a typed catalog."""
+    """Appends arriving deliveries, given as `(file_name, content)` rows or by `stream_lines`, to a typed catalog.
+
+    Listings get a unique `line_no` that ascends by batch, file name and place in the file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = DELIVERED_LISTING):
         super().__init__(spark, folder)
         self.schema = schema
-        self.table = AppendTable(spark, f"{folder}/catalog", f"file_name string, {schema}")
+        self.table = AppendTable(spark, f"{folder}/catalog", f"file_name string, {schema}, line_no bigint")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(parse_records(split_records(batch), self.schema), batch_id)
+        lines = lines_of_files(spread(batch)) if "content" in batch.columns else batch
+        listings = parse_records(assemble_records(lines), self.schema)
+        numbered = listings.withColumn("line_no", F.col("record_no") + batch_id * LINE_NUMBERS_PER_BATCH)
+        self.table.append(numbered.drop("record_no"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -42,14 +42,18 @@ class StreamJob(ABC):
 
 
 def first_sightings(source: DataFrame, column: str) -> DataFrame:
-    """Each non-null value of `column`, in the batch in which it first occurs.
+    """Each non-null value of `column`, in the batch in which it first occurs."""
+    return drop_local_repeats(source.select(column).dropna()).dropDuplicates()
 
-    Streaming deduplication shuffles every row, so repeats are first dropped within each task; a very
-    common value would otherwise flood the task that holds its state.
+
+def drop_local_repeats(rows: DataFrame) -> DataFrame:
+    """Drop rows that repeat within a task.
+
+    Stateful operators shuffle every row, so a very common one would otherwise flood the task that holds its state.
     """
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({column: batch[column].unique()}) for batch in batches)
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    values = source.select(column).dropna()
-    return values.mapInArrow(drop_repeats, values.schema).dropDuplicates()
+    return rows.mapInArrow(drop_repeats, rows.schema)

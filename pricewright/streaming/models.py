@@ -1,42 +1,59 @@
 """Streams around price models: watching fits, and pricing new listings."""
 
+from collections.abc import Iterator
+from functools import cached_property
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricewright.execution import spread
-from pricewright.operators.early_stopping import FIT, PATIENCE, logged_losses, stopping_decisions
-from pricewright.operators.lookup import lookup
+from pricewright.execution import materialize, scratch_folder, spread
+from pricewright.functions.numbers import is_finite
+from pricewright.operators.alignment import latest_vectors, usable_vectors
+from pricewright.operators.early_stopping import FIT, PATIENCE, decide
 from pricewright.plans.linear_pricing import LinearPricer
 from pricewright.plans.repricing import MultimodalPricer
-from pricewright.schemas import TABLES
-from pricewright.streaming.job import StreamJob
+from pricewright.sources.tables import save_table
+from pricewright.streaming.job import StreamJob, drop_local_repeats
 from pricewright.streaming.sinks import AppendTable, UpsertTable
 
-DECISION = "run_id bigint, model string, fold int, best_round int, best_rmse double, stop_round int, batch_id bigint"
+DECISION = "run_id bigint, model string, fold int, best_round int, best_rmse double, stop_round int"
+ROUNDS = "round_nos array<int>, losses array<double>"
 PRICE = "line_no bigint, sample_id bigint, has_image boolean, price double"
 
 
 class EarlyStopping(StreamJob):
     """Keeps each fit's best round and stop decision current as losses are logged.
 
-    A late round can undo any earlier decision, so all rounds are kept, and the fits that a batch touches
-    are decided afresh.
+    A late round can undo any earlier decision, so a fit's rounds are kept as its state. A batch reads and
+    decides afresh only the fits that it touches, however long the log has grown.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, patience: int = PATIENCE):
         super().__init__(spark, folder)
         self.patience = patience
-        self.losses = AppendTable(spark, f"{folder}/losses", TABLES["loss_log"])
-        self.decisions = UpsertTable(spark, f"{folder}/decisions", DECISION, _latest_decisions)
+        self.decisions = UpsertTable(spark, f"{folder}/decisions", f"{DECISION}, batch_id bigint", _latest_decisions)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        patience = self.patience
+
+        def update(fit: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            rounds = set(zip(*state.get)) if state.exists else set()
+            for arrived in arrivals:
+                rounds.update(zip(arrived["round_no"].tolist(), arrived["val_rmse"].tolist()))
+            state.update(tuple(map(list, zip(*rounds))))
+            yield pd.DataFrame([(*fit, *decide(sorted(rounds), patience))])
+
+        losses = source.where(is_finite(F.col("val_rmse"))).select(*FIT, "round_no", "val_rmse")
+        by_fit = drop_local_repeats(losses).groupBy(*FIT)
+        return by_fit.applyInPandasWithState(update, DECISION, ROUNDS, self.output_mode, GroupStateTimeout.NoTimeout)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.losses.append(logged_losses(batch), batch_id)
-        arrived = self.losses.read([batch_id])
-        # The range reaches the Parquet reader, which then skips the files of runs that ended long ago.
-        active_runs = F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first())
-        touched = self.losses.read().where(active_runs).join(arrived.select(*FIT).distinct(), list(FIT), "left_semi")
-        decided = stopping_decisions(touched, self.patience)
-        self.decisions.upsert(decided.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        # Reading a batch is what advances the stream's state, so even a replayed one is read.
+        self.decisions.upsert(materialize(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.read().drop("batch_id")
@@ -53,9 +70,14 @@ class PriceScoring(StreamJob):
         self.image_vectors = image_vectors
         self.table = AppendTable(spark, f"{folder}/prices", PRICE)
 
+    @cached_property
+    def product_vectors(self) -> DataFrame:
+        """One vector a product, prepared once for all batches. No key can then be hot."""
+        latest = latest_vectors(usable_vectors(self.image_vectors, self.pricer.image_width))
+        return save_table(latest, scratch_folder(self.spark, "product-vectors"))
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        products = batch.select("sample_id").distinct()
-        needed = lookup(self.image_vectors, products, "sample_id", spread_by="vector_no", how="left_semi")
+        needed = self.product_vectors.join(batch.select("sample_id").distinct(), "sample_id", "left_semi")
         self.table.append(self.pricer.price(spread(batch), needed), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,48 +1,51 @@
 """Parquet tables that a stream can write exactly once. Each micro-batch has its own folder."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.sources import storage
-from pricewright.sources.tables import local_table, save_table
-from pricewright.sources.versions import COMMIT_MARK, VERSION
+from pricewright.sources.tables import local_table, write_parquet
+
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Readers see a batch only once it is whole, and a batch that is replayed after that is skipped."""
+    """A table partitioned by `batch`, which any Parquet reader or stream can open.
+
+    A batch is written to a hidden folder and renamed once it is whole, as a stream's own progress is.
+    A batch that is replayed after that is skipped.
+    """
 
     spark: SparkSession
     path: str
     schema: str
 
     def holds(self, batch_id: int) -> bool:
-        return batch_id in self._committed(str(batch_id))
+        return storage.exists(self.spark, self._folder(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if not self.holds(batch_id):
-            save_table(rows, f"{self.path}/{batch_id}")
+            hidden = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+            write_parquet(rows, hidden)
+            storage.rename(self.spark, hidden, self._folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         """The committed batches, in order."""
-        return sorted(self._committed())
+        return sorted(int(name.partition("=")[2]) for name in storage.subfolders(self.spark, self.path, f"{BATCH}=*"))
 
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, found without listing the others, or of all."""
-        if batch_ids is None:
-            folders = list(self._committed().values())
-        else:
-            folders = [self._committed(str(batch_id))[batch_id] for batch_id in batch_ids]
+        folders = [self._folder(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _committed(self, batches: str = "*") -> dict[int, str]:
-        """The folder of each whole batch whose number matches the pattern `batches`."""
-        marks = storage.glob(self.spark, f"{self.path}/{batches}/{VERSION}/{COMMIT_MARK}")
-        return {int(mark.split("/")[-3]): mark.removesuffix(f"/{COMMIT_MARK}") for mark in marks}
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
 
 class UpsertTable:
