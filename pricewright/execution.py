@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewright.sources import storage
 
 EVEN_SPLITS_PER_CORE = 3
+SPLITS_PER_LONG_TASK = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,8 +77,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Merge scan splits without a shuffle, for passes in which each task emits a sizeable summary."""
-    return rows.coalesce(task_count(rows.sparkSession))
+    """Merge scan splits without a shuffle, for passes in which each task emits a sizeable summary.
+
+    A task takes a bounded number of splits, so that neither it nor its retry grows with the table.
+    """
+    return rows.coalesce(max(task_count(rows.sparkSession), _split_count(rows) // SPLITS_PER_LONG_TASK))
 
 
 def installments(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
@@ -103,3 +107,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: i
     """Run independent Spark actions side by side, all or `at_once` of them, and return their results in order."""
     with ThreadPoolExecutor(at_once or len(actions)) as pool:
         return list(pool.map(operator.call, [inheritable_thread_target(spark)(action) for action in actions]))
+
+
+def _split_count(rows: DataFrame) -> int:
+    """About how many splits the files and checkpoints under `rows` have. Unlike `rdd`, this runs no shuffle."""
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources, count = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        if source.nodeName() == "LogicalRDD":
+            count += source.rdd().getNumPartitions()
+        elif source.nodeName() == "LogicalRelation":
+            count += source.relation().sizeInBytes() // split_bytes
+    return min(count, 2**31)

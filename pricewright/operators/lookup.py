@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pricewright.execution import in_long_tasks, task_count
 
-MAX_HOT_KEYS = 500
 MAX_SALTS = 2048
+MIN_SKETCH_ITEMS = 3000
 # A key with fewer rows than this is no burden for a task, whatever its share of the table.
 MIN_HOT_ROWS = 100
 
@@ -34,7 +34,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that would fill more than half an average task on their own."""
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(6 * MAX_HOT_KEYS))
+    # Fewer than this many keys can lie above the threshold, so the sketch has room for them all.
+    most = 2 * task_count(rows.sparkSession)
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(max(8 * most, MIN_SKETCH_ITEMS)))
     total, candidates = in_long_tasks(rows.select(key)).agg(F.count("*"), frequent).first()
-    threshold = max(total / (2 * task_count(rows.sparkSession)), MIN_HOT_ROWS)
+    threshold = max(total / most, MIN_HOT_ROWS)
     return [value for value, count in candidates if count > threshold]

@@ -48,21 +48,29 @@ def numeric_aggregates(value: Column) -> dict[str, Column]:
     }
 
 
-def numeric_summary(rows: DataFrame, column: str) -> dict[str, float | None]:
-    """The `numeric_aggregates` of a column, and its exact median."""
-    aggregates = [aggregate.alias(name) for name, aggregate in numeric_aggregates(F.col(column)).items()]
-    return rows.agg(*aggregates).first().asDict() | {"median": exact_median(rows, finite_or(F.col(column)))}
-
-
-def text_length_summary(rows: DataFrame, column: str) -> dict[str, int | None]:
+def length_aggregates(text: Column) -> dict[str, Column]:
     """The least and the median length of the non-null texts, the median rounded down.
 
     Texts of n distinct lengths hold at least n * (n - 1) / 2 characters, so Spark's own median, which
     keeps one counter per distinct value, stays small here.
     """
-    length = text_len(F.col(column))
-    summary = in_long_tasks(rows).agg(F.min(length).alias("min"), F.floor(F.median(length)).alias("median"))
-    return summary.first().asDict()
+    return {"min": F.min(text_len(text)), "median": F.floor(F.median(text_len(text)))}
+
+
+def scalar_statistics(catalog: DataFrame) -> dict:
+    """The row count, `missing_counts`, and the aggregates of price and text length, from one aggregation."""
+    sections = {}
+    if "price" in catalog.columns:
+        sections["price"] = numeric_aggregates(F.col("price"))
+    if "catalog_content" in catalog.columns:
+        sections["catalog_len"] = length_aggregates(F.col("catalog_content"))
+    missing = F.struct(*(F.count_if(F.col(name).isNull()).alias(name) for name in catalog.columns))
+    summary = in_long_tasks(nulls_for_non_finite(catalog)).agg(
+        F.count("*").alias("row_count"),
+        missing.alias("missing_counts"),
+        *(value.alias(f"{prefix}_{name}") for prefix, section in sections.items() for name, value in section.items()),
+    )
+    return summary.first().asDict(recursive=True)
 
 
 def count_versions(listings: DataFrame, row_key: str = "line_no") -> DataFrame:

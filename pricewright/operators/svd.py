@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.batches import SparseRows, from_matrix, to_matrix
-from pricewright.execution import task_count
+from pricewright.execution import in_long_tasks
 from pricewright.sources.tables import load_state, save_state
 
 MIN_PASSES = 3
@@ -140,7 +140,7 @@ def _gram_product(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
 
     layout = "first_term bigint, values binary"
     sparse = rows.select("term_indices", F.col("weights").cast("array<float>"))
-    parts = sparse.coalesce(task_count(spark)).mapInArrow(multiply, layout)
+    parts = in_long_tasks(sparse).mapInArrow(multiply, layout)
     sums = parts.repartition("first_term").mapInArrow(lambda batches: to_ranges(add(batches)), layout)
     ranges = add(sums.toArrow().to_batches())
     shared.destroy()

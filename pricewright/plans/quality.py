@@ -1,24 +1,26 @@
 """The data-quality audit of a catalog and its picture folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently
+from pricewright.functions.numbers import finite_or
 from pricewright.operators.coverage import file_coverage, missing_links, shared_files, with_image_file
-from pricewright.operators.profiling import duplicate_counts, null_counts, numeric_summary, text_length_summary
+from pricewright.operators.profiling import duplicate_counts, scalar_statistics
+from pricewright.operators.quantiles import exact_median
 from pricewright.sources.exports import write_csv, write_json_report
 
 
 def profile_catalog(catalog: DataFrame, files: DataFrame) -> dict:
     """The report as a nested dict. `files` needs a `file_name`; sections on absent columns are left out."""
+    content = catalog.drop("line_no")
     sections = [
-        lambda: _shape(catalog.drop("line_no")),
+        lambda: {"columns": content.columns} | scalar_statistics(content),
         lambda: duplicate_counts(catalog),
         lambda: {"local_image_count_walk": files.count()},
     ]
     if "price" in catalog.columns:
-        sections.append(lambda: _prefixed("price", numeric_summary(catalog, "price")))
-    if "catalog_content" in catalog.columns:
-        sections.append(lambda: _prefixed("catalog_len", text_length_summary(catalog, "catalog_content")))
+        sections.append(lambda: {"price_median": exact_median(catalog, finite_or(F.col("price")))})
     if "image_link" in catalog.columns:
         sections.append(lambda: file_coverage(with_image_file(catalog), files))
     found = concurrently(catalog.sparkSession, *sections)
@@ -36,13 +38,3 @@ def audit_catalog(catalog: DataFrame, files: DataFrame, folder: str) -> dict:
     report, *_ = concurrently(catalog.sparkSession, *actions)
     write_json_report(catalog.sparkSession, report, f"{folder}/report.json")
     return report
-
-
-def _shape(catalog: DataFrame) -> dict:
-    counts = null_counts(catalog).collect()
-    missing = {column.column_name: column.n_missing for column in counts}
-    return {"row_count": counts[0].n_rows, "columns": catalog.columns, "missing_counts": missing}
-
-
-def _prefixed(prefix: str, section: dict) -> dict:
-    return {f"{prefix}_{name}": value for name, value in section.items()}

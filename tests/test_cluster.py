@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricewright import execution
 from pricewright.execution import concurrently, installments, materialize, scratch_folder, shared_folder, spread
 from pricewright.operators import boosting
 from pricewright.operators.folds import stratified_folds
@@ -54,6 +55,18 @@ def test_a_lookup_splits_hot_keys_and_gives_the_plain_join(spark, no_shortcuts,
     assert largest_task_share(materialize(found)) < 0.25
 
 
+def test_the_list_of_hot_keys_grows_with_the_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pricewright.operators.lookup.task_count", lambda spark: 4000)
+    assert len(hot_keys(spark.range(800 * 200).selectExpr("id % 800 AS key"), "key")) == 800
+
+
+def test_summary_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(execution, "SPLITS_PER_LONG_TASK", 2)
+    tasks = execution.task_count(spark)
+    rows = materialize(spark.range(100, numPartitions=4 * tasks))
+    assert execution.in_long_tasks(rows).rdd.getNumPartitions() == 2 * tasks
+
+
 def test_numbering_and_folds_give_no_task_a_large_share(no_shortcuts, skewed):
     for numbered in (with_position(skewed, "line_no"), stratified_folds(skewed)):
         assert largest_task_share(materialize(numbered)) < 0.25

@@ -5,8 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from pricewright.operators.profiling import numeric_summary
-from pricewright.plans.quality import audit_catalog
+from pricewright.plans.quality import audit_catalog, profile_catalog
 from pricewright.queries.catalog import approx_catalog_profile
 from pricewright.queries.inputs_sql import BASE_NAME
 from pricewright.sources.folders import list_folder, select_files
@@ -23,8 +22,9 @@ from tests.helpers import INF, NAN, csv_rows, run_sql
     ],
 )
 def test_numeric_summary(spark, prices, expected):
-    summary = numeric_summary(spark.createDataFrame([(price,) for price in prices], "price double"), "price")
-    assert {name: summary[name] for name in expected} == pytest.approx(expected)
+    catalog = spark.createDataFrame(list(enumerate(prices)), "line_no int, price double")
+    summary = profile_catalog(catalog, spark.range(0))
+    assert {name: summary[f"price_{name}"] for name in expected} == pytest.approx(expected)
 
 
 def test_audit_writes_the_report_and_its_issue_lists(spark, tmp_path):
