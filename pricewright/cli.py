@@ -17,14 +17,14 @@ from pricewright.plans.baseline import run_baseline, train_baseline
 from pricewright.plans.downloads import download_pictures, fetch_catalog_links
 from pricewright.plans.ingest import ingest_folder
 from pricewright.plans.picture_embedding import embed_stored_pictures, load_picture_vectors
-from pricewright.plans.quality import audit_catalog
+from pricewright.plans.quality import audit_catalog, audit_deliveries
 from pricewright.plans.repricing import MultimodalPricer
 from pricewright.plans.training import TrainingSettings
-from pricewright.plans.workflow import STAGES, Workflow
+from pricewright.plans.workflow import STAGES, GivenVectors, OwnPictures, Workflow
 from pricewright.schemas import DELIVERED_LISTING, PRICED_LISTING, TABLES
 from pricewright.session import build_session
 from pricewright.sources import storage
-from pricewright.sources.csv_folder import stream_lines
+from pricewright.sources.csv_folder import read_records, stream_lines
 from pricewright.sources.exports import read_csv, to_json, write_csv
 from pricewright.sources.folders import list_folder, select_files
 from pricewright.sources.picture_store import PictureFolder, PictureStore, PictureTable
@@ -47,6 +47,12 @@ def ingest(spark: SparkSession, options: Options) -> None:
     print(f"Loaded {catalog.count()} listings")
 
 
+def inspect(spark: SparkSession, options: Options) -> None:
+    """Report on a CSV file, or on each in a folder, by its own columns."""
+    profiles = audit_deliveries(read_records(spark, options.csv), options.output)
+    profiles.select("file_name", "row_count", "column_names", "missing_counts").show(SHOWN_ROWS, truncate=False)
+
+
 def audit(spark: SparkSession, options: Options) -> None:
     """Write the data-quality report of a catalog and of a folder of pictures named like their links."""
     files = select_files(list_folder(spark, options.pictures))
@@ -84,8 +90,11 @@ def baseline(spark: SparkSession, options: Options) -> None:
 
 def price(spark: SparkSession, options: Options) -> None:
     """Go from two catalogs in CSV to final prices. Run it again to resume after a stop."""
-    parts = _store(spark, options), _transport(spark, options), _encoder(spark, options), _settings(options)
-    workflow = Workflow(spark, options.train_csv, options.test_csv, options.output, *parts)
+    if options.vectors_by:
+        images = GivenVectors(options.pictures, by_position=options.vectors_by == "position")
+    else:
+        images = OwnPictures(_store(spark, options), _transport(spark, options), _encoder(spark, options))
+    workflow = Workflow(spark, options.train_csv, options.test_csv, options.output, images, _settings(options))
     if options.stage:
         workflow.run_stage(options.stage)
     else:
@@ -94,7 +103,7 @@ def price(spark: SparkSession, options: Options) -> None:
 
 
 def reprice(spark: SparkSession, options: Options) -> None:
-    """Price a further catalog with the models that `price` saved, using picture vectors that `embed` wrote."""
+    """Price a further catalog with the models that `price` saved, and the output of `embed` or a table of vectors."""
     pricer = MultimodalPricer.load(spark, options.workflow, options.calibrated)
     priced = pricer.price(spread(_catalog(spark, options)), load_picture_vectors(spark, options.vectors))
     write_csv(priced.select("sample_id", "price"), options.output)
@@ -145,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--schema", default=DELIVERED_LISTING, help="columns to load, as DDL")
     loading.add_argument("--row-limit", type=int, help="load only the first records")
     loading.add_argument("--strict", action="store_true", help="fail on a bad file instead of skipping its records")
+    add(inspect, "csv output")
     add(audit, "catalog pictures output")
     add(fetch, "catalog output", hosts)
     add(download, "catalog pictures failure_log", hosts, store)
@@ -154,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     text_only.add_argument("--text-features", help="text features that an earlier run stored for this catalog")
     pricing = add(price, "train_csv test_csv pictures output", hosts, store, encoder, training)
     pricing.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished before")
+    pricing.add_argument("--vectors-by", choices=("id", "position"), help="pictures is a table of finished vectors")
     add(reprice, "catalog vectors workflow output", pricer)
     following = add(follow, "", hosts, store, encoder, pricer)
     following.add_argument("job", choices=STREAMS)

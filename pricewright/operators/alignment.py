@@ -1,6 +1,6 @@
 """Bringing catalogs and feature tables together, row for row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.execution import concurrently
@@ -45,7 +45,12 @@ def align_features(listings: DataFrame, features: DataFrame) -> DataFrame:
 
 def usable_vectors(vectors: DataFrame, width: int) -> DataFrame:
     """The rows whose `vec` has `width` finite elements that are not all zero."""
-    return vectors.where((F.size("vec") == width) & has_direction(F.col("vec")))
+    return vectors.where(_is_usable(width))
+
+
+def usual_width(vectors: DataFrame) -> int:
+    """The commonest length of the non-empty `vec`s, or 1 if there are none."""
+    return vectors.where(F.size("vec") > 0).agg(F.mode(F.size("vec"), deterministic=True)).first()[0] or 1
 
 
 def latest_vectors(vectors: DataFrame) -> DataFrame:
@@ -88,6 +93,14 @@ def align_by_position(listings: DataFrame, vectors: DataFrame, width: int) -> Da
     return aligned.withColumn("vec", F.coalesce("vec", default_block(width).cast(vectors.schema["vec"].dataType)))
 
 
+def attach_embeddings_by_position(listings: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """`attach_embeddings` by the rule of `align_by_position`. No later vector moves up for an unusable one."""
+    aligned = align_by_position(listings, vectors, width).drop("row_position")
+    flagged = aligned.withColumn("has_image", _is_usable(width).eqNullSafe(True))
+    image_vec = F.when(F.col("has_image"), l2_normalize(F.col("vec"))).otherwise(default_block(width))
+    return flagged.withColumn("image_vec", image_vec).drop("vec")
+
+
 def check_feature_rows(listings: DataFrame, features: DataFrame, strict: bool = False) -> DataFrame:
     """One row that compares a feature table with both catalogs, by row count and by product id.
 
@@ -130,6 +143,10 @@ def require_same_listings(listings: DataFrame, matrix_rows: DataFrame) -> None:
         raise ValueError(f"The features do not match the catalogs: {lacking} listings lack a row, {stray} rows stray")
 
 
+def _is_usable(width: int) -> Column:
+    return (F.size("vec") == width) & has_direction(F.col("vec"))
+
+
 def _number_splits(listings: DataFrame) -> list[DataFrame]:
     return concurrently(
         listings.sparkSession,

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.execution import concurrently
+from pricewright.execution import concurrently, materialize
 from pricewright.functions.numbers import finite_or
 from pricewright.operators.coverage import file_coverage, missing_links, shared_files, with_image_file
+from pricewright.operators.delivery_profile import nest_profiles, profile_deliveries
 from pricewright.operators.profiling import duplicate_counts, scalar_statistics
 from pricewright.operators.quantiles import exact_median
-from pricewright.sources.exports import write_csv, write_json_report
+from pricewright.sources.exports import write_csv, write_json_lines, write_json_report
 
 
 def profile_catalog(catalog: DataFrame, files: DataFrame) -> dict:
@@ -38,3 +39,10 @@ def audit_catalog(catalog: DataFrame, files: DataFrame, folder: str) -> dict:
     report, *_ = concurrently(catalog.sparkSession, *actions)
     write_json_report(catalog.sparkSession, report, f"{folder}/report.json")
     return report
+
+
+def audit_deliveries(records: DataFrame, folder: str) -> DataFrame:
+    """Write a nested report on each delivered file, one JSON line each, and return the reports as a flat table."""
+    profiles = materialize(profile_deliveries(records))
+    write_json_lines(nest_profiles(profiles), folder)
+    return profiles

@@ -30,6 +30,12 @@ def write_reject_log(rejects: DataFrame, path: str) -> None:
         write_csv(rejects, path, header=False)
 
 
+def write_json_lines(rows: DataFrame, path: str) -> None:
+    """Write the next version of a folder of JSON documents, one a line. Null members are left out."""
+    with new_version(rows.sparkSession, path) as folder:
+        rows.write.json(folder, ignoreNullFields=True)
+
+
 def to_json(report: dict) -> str:
     """A nested report as one indented JSON document."""
     return json.dumps(report, indent=2, ensure_ascii=False)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 
+import pandas as pd
 import pytest
 
 from pricewright.plans.ingest import export_catalog, ingest_files, ingest_folder
@@ -176,6 +177,25 @@ def test_queries_on_the_delivered_files(spark, tables):
         assert Counter(rows_of(query(spark, tables))) == Counter(load_by_hand(files))
 
 
+def test_each_delivery_is_profiled_as_pandas_would(spark, tables):
+    files = {row.file_name: bytes(row.content) for row in load_table(spark, tables, "catalog_files").collect()}
+    reports = catalog.delivery_quality_report(spark, tables).collect()
+    assert sorted(report.file_name for report in reports) == sorted(files)
+    for name, row_count, columns, missing, *statistics, duplicate_rows, duplicate_ids in reports:
+        _, header, records = split_by_hand(files[name])
+        kept = [dict(zip(header, record)) for record in records if len(record) <= len(header)]
+        fields = pd.DataFrame(kept, columns=header, dtype=object).mask(lambda fields: fields.isin(MISSING_MARKS))
+        assert (row_count, columns, missing) == (len(kept), header, fields.isna().sum().tolist())
+        assert duplicate_rows == fields.duplicated(keep=False).sum()
+        assert duplicate_ids == (fields["sample_id"].duplicated().sum() if "sample_id" in header else 0)
+
+        typed = pd.DataFrame(load_by_hand({name: files[name]}), columns=["file", *COLUMNS])
+        price, length = typed["price"].astype(float).dropna(), typed["catalog_content"].dropna().map(len).astype(float)
+        expected = [len(price) if "price" in header else NAN, *price.agg(["min", "median", "max", "mean", "std", "skew"])]
+        found = [NAN if value is None else value for value in statistics]
+        assert found == pytest.approx([*expected, length.min(), length.median() // 1], abs=1e-9, rel=1e-9, nan_ok=True)
+
+
 def test_export_round_trip(spark, tmp_path):
     texts = [" padded ", "a\r\nb\nc\rd", "end\r", '"', '""', 'back\\"slash\\', "a,b", "NA", "#1", "﻿緑🙂", "\t", "\n"]
     kept = [(line, line, text, text, 0.1 * line, text) for line, text in enumerate(texts)]
