@@ -45,7 +45,8 @@ class EarlyStopping(StreamJob):
             for arrived in arrivals:
                 rounds.update(zip(arrived["round_no"].tolist(), arrived["val_rmse"].tolist()))
             state.update(tuple(map(list, zip(*rounds))))
-            yield pd.DataFrame([(*fit, *decide(sorted(rounds), patience))])
+            columns = [*FIT, "best_round", "best_rmse", "stop_round"]
+            yield pd.DataFrame([(*fit, *decide(sorted(rounds), patience))], columns=columns, dtype=object)
 
         losses = source.where(is_finite(F.col("val_rmse"))).select(*FIT, "round_no", "val_rmse")
         by_fit = drop_local_repeats(losses).groupBy(*FIT)
