@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.execution import concurrently, materialize, scratch_folder
 from pricewright.operators import blending, evaluation
 from pricewright.operators.calibration import fit_compact_curve
+from pricewright.operators.shift import price_shift
 from pricewright.plans.ensemble import (
     Ensemble,
     price_held_out,
@@ -98,6 +99,12 @@ def predicted_price_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.price_histogram(predicted, _logged_oof(spark, tables).select(F.col("price_true").alias("price")))
 
 
+def oof_to_test_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether test prices still look like the out-of-fold ones on which blend and calibration were fitted."""
+    oof = materialize(_complete_oof(spark, tables))
+    return price_shift(oof, average_fold_predictions(spark, tables), blending.search_blend_weights(oof).best)
+
+
 def _logged_oof(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "oof_scores").distinct()
 

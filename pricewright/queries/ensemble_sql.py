@@ -139,3 +139,28 @@ SELECT bucket, lower_edge, count(*) FILTER (is_predicted) AS n_predicted, count(
 FROM prices ASOF JOIN buckets ON price >= lower_edge
 GROUP BY ALL
 """
+
+OOF_TO_TEST_SHIFT = f"""
+WITH {_SEARCH}, {_AVERAGED},
+scores AS (
+    SELECT true AS is_oof, log_a, log_b, log_c FROM complete
+    UNION ALL SELECT false, log_a, log_b, log_c FROM averaged WHERE log_a + log_b + log_c IS NOT NULL
+),
+prices AS (
+    SELECT is_oof, unnest(['a', 'b', 'c', 'blend']) AS stage,
+        round(unnest([exp(log_a) - 1, exp(log_b) - 1, exp(log_c) - 1, p]), 2) AS price
+    FROM {_priced("scores")}
+),
+running AS (
+    SELECT *,
+        count_if(is_oof) OVER so_far / nullif(count_if(is_oof) OVER whole, 0)
+            - count_if(NOT is_oof) OVER so_far / nullif(count_if(NOT is_oof) OVER whole, 0) AS gap,
+        price NOT BETWEEN min(price) FILTER (is_oof) OVER whole AND max(price) FILTER (is_oof) OVER whole AS outside
+    FROM prices WINDOW whole AS (PARTITION BY stage), so_far AS (PARTITION BY stage ORDER BY price)
+)
+SELECT stage, count(*) FILTER (is_oof) AS n_oof, count(*) FILTER (NOT is_oof) AS n_test,
+    avg(price) FILTER (is_oof) AS mean_oof, avg(price) FILTER (NOT is_oof) AS mean_test, max(abs(gap)) AS ks_distance,
+    CASE WHEN ks_distance IS NOT NULL THEN count(*) FILTER (outside) END AS n_outside
+FROM (SELECT unnest(['a', 'b', 'c', 'blend']) AS stage) LEFT JOIN running USING (stage)
+GROUP BY stage
+"""
