@@ -43,7 +43,7 @@ def profile_deliveries(records: DataFrame) -> DataFrame:
         F.floor(F.median("length")).alias("catalog_len_median"),
     )
     report = statistics.join(_missing_counts(facts), "file_name", "left").join(_duplicates(facts), "file_name", "left")
-    zero = F.lit(0).cast("bigint")
+    zero, has_ids = F.lit(0).cast("bigint"), F.array_contains("header", "sample_id")
     return report.select(
         "file_name",
         "row_count",
@@ -51,7 +51,7 @@ def profile_deliveries(records: DataFrame) -> DataFrame:
         F.coalesce("missing_counts", F.array_repeat(zero, F.size("header"))).alias("missing_counts"),
         *statistics.columns[3:],
         F.coalesce("copies", zero).alias("duplicate_rows"),
-        F.coalesce(F.when(F.array_contains("header", "sample_id"), F.col("repeats")), zero).alias("duplicate_sample_id"),
+        F.coalesce(F.when(has_ids, F.col("repeats")), zero).alias("duplicate_sample_id"),
     )
 
 
@@ -89,7 +89,8 @@ def _without_noise(value: Column) -> Column:
 def _missing_counts(facts: DataFrame) -> DataFrame:
     cells = facts.select("file_name", F.posexplode("missing"))
     counts = cells.groupBy("file_name", "pos").agg(F.count_if("col").alias("n"))
-    return counts.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("pos", "n")))["n"].alias("missing_counts"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "n")))
+    return counts.groupBy("file_name").agg(in_order["n"].alias("missing_counts"))
 
 
 def _duplicates(facts: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def test_records_and_their_numbers_do_not_depend_on_where_files_are_cut(spark, t
 
 @pytest.mark.parametrize(
     ("second", "numbers"),
-    [(b"line_no,sample_id\n9,3\n", [7, 4, 9]), (b"line_no,sample_id\n4,3\n", [1, 2, 4]), (b"sample_id\n3\n", [1, 2, 4])],
+    [(b"line_no,sample_id\n9,3", [7, 4, 9]), (b"line_no,sample_id\n4,3", [1, 2, 4]), (b"sample_id\n3", [1, 2, 4])],
     ids=["unique", "repeated", "absent"],
 )
 def test_delivered_line_numbers_are_kept_only_if_they_are_a_key(spark, tmp_path, second, numbers):
@@ -191,7 +191,8 @@ def test_each_delivery_is_profiled_as_pandas_would(spark, tables):
 
         typed = pd.DataFrame(load_by_hand({name: files[name]}), columns=["file", *COLUMNS])
         price, length = typed["price"].astype(float).dropna(), typed["catalog_content"].dropna().map(len).astype(float)
-        expected = [len(price) if "price" in header else NAN, *price.agg(["min", "median", "max", "mean", "std", "skew"])]
+        summary = price.agg(["min", "median", "max", "mean", "std", "skew"])
+        expected = [len(price) if "price" in header else NAN, *summary]
         found = [NAN if value is None else value for value in statistics]
         assert found == pytest.approx([*expected, length.min(), length.median() // 1], abs=1e-9, rel=1e-9, nan_ok=True)
 
