@@ -120,12 +120,12 @@ def flag_suspects(documents: DataFrame, carried: Column, false_positive_rate: fl
 
 def _mark(documents: DataFrame, carried: Column, false_positive_rate: float) -> DataFrame:
     rows = flag_suspects(documents, carried, false_positive_rate)
-    suspects = rows.where(F.col("normalised").isNotNull())
+    suspects = rows.where("normalised IS NOT NULL")
     groups = suspects.groupBy("text_sha256", F.col("normalised").alias("shared_text")).agg(
         F.max("precedence").alias("keeper"), F.count("*").alias("group_size")
     )
     verified = lookup(suspects, groups, "text_sha256", "precedence", "inner").where("normalised = shared_text")
-    alone = rows.where(F.col("normalised").isNull()).withColumns({"keeper": F.col("precedence"), "group_size": F.lit(1)})
+    alone = rows.where("normalised IS NULL").withColumns({"keeper": F.col("precedence"), "group_size": F.lit(1)})
     return alone.unionByName(verified, allowMissingColumns=True).withColumns(
         {"keep_id": F.col("keeper.doc_id"), "kept": F.col("precedence") == F.col("keeper")}
     )

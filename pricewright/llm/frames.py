@@ -48,7 +48,8 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows of settings as a broadcast table."""
-    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))))
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))
 
 
 def settle(rows: DataFrame) -> DataFrame:

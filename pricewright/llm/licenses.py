@@ -68,7 +68,8 @@ def containment_join(tokens: DataFrame, templates: list[tuple[str, set[str]]], t
     vocabulary = set().union(*(members for _, members in templates))
     rank = {token: at for at, token in enumerate(sorted(vocabulary, key=lambda t: (frequency.get(t, 0), t)))}
     ranks = literal_table(spark, [{"token": token, "rank": at} for token, at in rank.items()], "token string, rank int")
-    blocks = tokens.join(ranks, "token").groupBy("row_no", "block").agg(F.sort_array(F.collect_list("rank")).alias("own"))
+    own = F.sort_array(F.collect_list("rank")).alias("own")
+    blocks = tokens.join(ranks, "token").groupBy("row_no", "block").agg(own)
 
     index = []
     for number, (label, members) in enumerate(templates):

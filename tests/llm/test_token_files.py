@@ -34,7 +34,8 @@ def test_texts_get_the_ids_of_encoding_them_whole(encoder, texts):
 
 
 def test_round_trip_of_odd_rows(spark, tmp_path):
-    rows = [(-4, "one two three"), (1, None), (2, ""), (3, "! !"), (3, "! !"), (5, "a long text " * 30_000), (None, "end")]
+    rows = [(-4, "one two three"), (1, None), (2, ""), (3, "! !"), (3, "! !")]
+    rows += [(5, "a long text " * 30_000), (None, "end")]
     documents = with_clashes(table(spark, rows[::-1]))
     write_token_files(documents, f"{tmp_path}/ids", default_tokenizer(), 0, sequence_length=4, batch_sequences=50)
     found = read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()
