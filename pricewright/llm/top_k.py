@@ -6,7 +6,6 @@ Candidates never move, and the block of queries is all that is broadcast.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.execution import installments
+from pricewright.execution import installments, scratch_folder
 from pricewright.functions.numbers import is_finite
 from pricewright.llm.frames import settle
 
@@ -48,16 +47,16 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, block_size: i
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     largest_norm = candidates.agg(F.sqrt(F.max(squares))).first()[0] or 0.0
     numbered = settle(queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("number")))
-    answers = []
+    spark, answers = queries.sparkSession, scratch_folder(queries.sparkSession, "top-k")
     for block in installments(numbered, "number", block_size):
         rows = block.toArrow()
         vectors = _padded(rows["vector"].combine_chunks())
-        shared = queries.sparkSession.sparkContext.broadcast((rows["vec_id"].to_numpy(), vectors))
+        shared = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), vectors))
         bounds = np.minimum(np.linalg.norm(vectors, axis=1) * largest_norm * (1 + 1e-9) + 1, MAX_SCORE)
         kth = kth_scores(shared, candidates, k, bounds.astype(np.int64))
-        answers.append(settle(_ranked(shared, candidates, k, kth)))
-        shared.unpersist()
-    return reduce(DataFrame.union, answers)
+        _ranked(shared, candidates, k, kth).write.mode("append").parquet(answers)
+        shared.destroy()
+    return spark.read.parquet(answers)
 
 
 def kth_scores(block: Broadcast, candidates: DataFrame, k: int, bounds: np.ndarray) -> np.ndarray:
