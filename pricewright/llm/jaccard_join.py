@@ -30,6 +30,7 @@ from pricewright.llm.frames import (
 )
 from pricewright.llm.shingles import find_loners, shingled
 
+PAIR = ["set_id", "other_id"]
 # A shingle's rank has the binary logarithm of its frequency above this many bits of its hash.
 HASH_BITS = 57
 # Fragments are cut between cells of ranks, of which there are at most 2,048.
@@ -57,6 +58,26 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return unwrap(judged.where("stays IS NULL").union(judged.where("stays").dropDuplicates(ROW_KEY)))
 
 
+def jaccard_links(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, fragments: int = 4
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `jaccard_components` between different sets, and the document that stands for each row's set.
+
+    The tables are (`doc_id`, `other_id`, `jaccard`) and (`doc_id`, `representative_id`). Copies are not expanded
+    into pairs, but near copies that all resemble each other are, so where classes are enough, ask for those.
+    """
+    exact = _as_fraction(threshold)
+    rows, sets = _distinct_sets(documents, width, exact)
+    segments = settle(cut_into_segments(sets, exact, fragments))
+    candidates = pairs_across_classes(_prefixes(segments.withColumn("class_id", F.col("set_id")), exact))
+    names = sets.select("set_id", "first.doc_id")
+    named = similar_pairs(candidates, segments, exact).join(names.toDF("other_id", "other"), "other_id")
+    ends = F.array_sort(F.array("doc_id", "other"))
+    links = named.join(names, "set_id").select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
+    representative = F.coalesce("first.doc_id", "doc_id").alias("representative_id")
+    return links, _with_set(rows, sets.select("digest", "first")).select("doc_id", representative)
+
+
 def cut_into_segments(sets: DataFrame, threshold: Fraction, fragments: int) -> DataFrame:
     """Cut each of `sets` (`set_id`, `shingles`) into the sorted `ranks` that it has in each `fragment`.
 
@@ -88,25 +109,26 @@ def cut_into_segments(sets: DataFrame, threshold: Fraction, fragments: int) -> D
 
 
 def similar_pairs(pairs: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those `pairs` (`set_id`, `other_id`) whose partial overlaps, one for each fragment, add up to `threshold`."""
+    """Those `pairs` whose partial overlaps, one for each fragment, add up to a `jaccard` of `threshold` or more."""
     own = segments.select("set_id", "size", "fragment", "ranks")
     other = own.toDF("other_id", "other_size", "fragment", "other_ranks")
     side_by_side = pairs.join(own, "set_id").join(other, ["other_id", "fragment"])
     partial = side_by_side.withColumn("partial", F.size(F.array_intersect("ranks", "other_ranks")))
-    summed = partial.groupBy("set_id", "other_id", "size", "other_size").agg(F.sum("partial").alias("overlap"))
+    summed = partial.groupBy(*PAIR, "size", "other_size").agg(F.sum("partial").alias("overlap"))
     union = F.col("size") + F.col("other_size") - F.col("overlap")
     linked = summed.where(F.col("overlap") * threshold.denominator >= union * threshold.numerator)
-    return linked.select("set_id", "other_id")
+    return linked.select(*PAIR, (F.col("overlap") / union).alias("jaccard"))
 
 
 def link_sets(segments: DataFrame, threshold: Fraction) -> DataFrame:
     """The `connected_components` of the sets under all links."""
     prefixes = _prefixes(segments, threshold)
-    first = connected_components(similar_pairs(pairs_with_leaders(prefixes, threshold), segments, threshold))
+    to_leaders = similar_pairs(pairs_with_leaders(prefixes, threshold), segments, threshold)
+    first = connected_components(to_leaders.select(PAIR))
     remaining = settle(pairs_across_classes(_prefixes(_with_class(segments, first), threshold)))
     if remaining.isEmpty():
         return first
-    further = settle(similar_pairs(remaining, segments, threshold))
+    further = settle(similar_pairs(remaining, segments, threshold).select(PAIR))
     return first if further.isEmpty() else connected_components(first.union(further))
 
 
@@ -117,7 +139,7 @@ def pairs_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     leaders = prefixes.groupBy("rank", band).agg(F.max(typical).alias("leader"))
     leaders = leaders.select("rank", "leader.set_id", "leader.size", "leader.reach")
     met = prefixes.join(settle(leaders.toDF("rank", "other_id", "other_size", "other_reach")), "rank")
-    return met.where(_within_reach()).where("set_id != other_id").select("set_id", "other_id").distinct()
+    return met.where(_within_reach()).where("set_id != other_id").select(PAIR).distinct()
 
 
 def pairs_across_classes(prefixes: DataFrame) -> DataFrame:
@@ -142,28 +164,41 @@ def pairs_across_classes(prefixes: DataFrame) -> DataFrame:
     return met.select(*ends).distinct()
 
 
-def _members(documents: DataFrame, width: int, threshold: float, fragments: int) -> DataFrame:
-    """Each row with its `n_shingles` and, if it entered the join, the `keeper` and the `class_size` of its class."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+def _distinct_sets(documents: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """All rows, with `n_shingles` and, unless they are loners, their set's `digest`; and each such set once."""
     rows = documents.select(doc_id(), *row_key(), whole_text())
-    rows = rows.join(broadcast_if_small(find_loners(rows, width, exact)), ROW_KEY, "left")
+    rows = rows.join(broadcast_if_small(find_loners(rows, width, threshold)), ROW_KEY, "left")
     undecided_text = F.when(F.col("n_shingles").isNull(), F.col("text")).otherwise("")
     size = F.coalesce("n_shingles", F.size("set.shingles")).cast("long").alias("n_shingles")
     rows = settle(rows.withColumn("set", shingled(undecided_text, width)).select("doc_id", *ROW_KEY, size, "set.*"))
 
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY)
-    sets = rows.where("digest IS NOT NULL").groupBy("digest")
-    sets = sets.agg(F.min(precedence).alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
-    sets = settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    alike = rows.where("digest IS NOT NULL").groupBy("digest")
+    sets = alike.agg(
+        F.min(precedence).alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+    )
+    return rows.drop("shingles"), settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
+
+def _members(documents: DataFrame, width: int, threshold: float, fragments: int) -> DataFrame:
+    """Each row with its `n_shingles` and, if it entered the join, the `keeper` and the `class_size` of its class."""
+    exact = _as_fraction(threshold)
+    rows, sets = _distinct_sets(documents, width, exact)
     components = link_sets(settle(cut_into_segments(sets, exact, fragments)), exact)
     sets = settle(_with_class(sets.drop("shingles"), components))
     classes = sets.groupBy("class_id").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    sets = sets.join(settle(classes), "class_id").select("digest", "keeper", "class_size")
-    joined = rows.drop("shingles").join(sets, "digest")
-    return joined.unionByName(rows.drop("shingles").where("digest IS NULL"), allowMissingColumns=True)
+    return _with_set(rows, sets.join(settle(classes), "class_id").select("digest", "keeper", "class_size"))
+
+
+def _with_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """A left join on `digest` in which the loners, who have none and are most rows, are not shuffled."""
+    return rows.join(sets, "digest").unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
 
 
 def _prefixes(segments: DataFrame, threshold: Fraction) -> DataFrame:

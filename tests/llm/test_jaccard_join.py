@@ -9,15 +9,18 @@ import pytest
 
 from pricewright.llm import frames, jaccard_join
 from pricewright.llm.components import connected_components
-from pricewright.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from pricewright.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from pricewright.llm.shingles import find_loners
 from tests.llm.corpus import bag, lowered, prose, table, with_clashes, words
 
 
-def classes_by_hand(rows: list[tuple], width: int, threshold: float) -> Counter:
+def sets_by_hand(rows: list[tuple], width: int) -> list[set]:
     split = [lowered(text).split() for _, text in rows]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)) if own} for own in split]
-    group = list(range(len(rows)))
+    return [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1)) if own} for own in split]
+
+
+def classes_by_hand(rows: list[tuple], width: int, threshold: float) -> Counter:
+    sets, group = sets_by_hand(rows, width), list(range(len(rows)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if first and len(first & second) >= Fraction(str(threshold)) * len(first | second):
             group = [group[one] if label == group[other] else label for label in group]
@@ -50,6 +53,12 @@ def test_sets_that_all_overlap(spark):
     rows = [(number, " ".join(draw.sample("abcdefghijklmnop", draw.randint(4, 9)))) for number in range(300)]
     assert bag(jaccard_components(table(spark, rows), 1, 0.75)) == classes_by_hand(rows, 1, 0.75)
 
+    sets, (links, membership) = sets_by_hand(rows, 1), jaccard_links(table(spark, rows), 1, 0.75)
+    assert bag(membership) == Counter(enumerate(map(sets.index, sets)))
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    scored = [(one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other])) for one, other in pairs]
+    assert bag(links) == Counter(link for link in scored if link[2] >= 0.75)
+
 
 def test_ties_odd_rows_and_clashing_columns(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
