@@ -43,6 +43,11 @@ class SparseRows:
         offsets = np.concatenate([[0], np.bincount(self.indices, minlength=width).cumsum()])
         return SparseRows(offsets, owners[order], self.values[order])
 
+    def without_empty_rows(self) -> tuple[np.ndarray, "SparseRows"]:
+        """The numbers of the rows that hold a value, and those rows."""
+        filled = np.flatnonzero(np.diff(self.offsets))
+        return filled, SparseRows(np.append(self.offsets[filled], self.offsets[-1]), self.indices, self.values)
+
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """Rows of equal length form a regular block, which NumPy multiplies in one call."""
         lengths = np.diff(self.offsets)

@@ -123,13 +123,12 @@ def _gram_product(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
             yield pa.record_batch({"first_term": [first], "values": [values.astype(np.float32).tobytes()]})
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = np.zeros((width, columns))
         for batch in batches:
             part = SparseRows.from_lists(*batch.columns)
-            product = part.transposed(width) @ (part @ shared.value)
-            total = product if total is None else np.add(total, product, dtype=np.float64)
-        firsts = range(0, 0 if total is None else width, TERMS_PER_RANGE)
-        return to_ranges({first: total[first : first + TERMS_PER_RANGE] for first in firsts})
+            terms, by_term = part.transposed(width).without_empty_rows()
+            total[terms] += by_term @ (part @ shared.value)
+        return to_ranges({first: total[first : first + TERMS_PER_RANGE] for first in range(0, width, TERMS_PER_RANGE)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
         sums = {}
