@@ -5,6 +5,10 @@ import pytest
 from pricewright.session import build_session
 
 
+def data_folder() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", False)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -20,10 +24,10 @@ def spark():
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """Input tables with a few hundred listings."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_folder()}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
     """Input tables with enough listings for a model to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder()}/sf0.01"
