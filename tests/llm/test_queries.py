@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricewright.llm import frames, queries, queries_sql
@@ -41,6 +42,31 @@ def test_no_step_of_a_native_query_runs_python(spark, small_tables, monkeypatch,
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.source_mix, queries.packed_pieces], ids=lambda query: query.__name__
+)
+def test_a_result_stays_whole_when_all_shuffle_files_are_lost_halfway(spark, small_tables, many_tasks, query):
+    context, result = spark.sparkContext, query(spark, small_tables)
+    parts = list(range(result.rdd.getNumPartitions()))
+    whole = context.runJob(result.rdd, iter, parts)
+    before = context.runJob(result.rdd, iter, parts[::2])
+    env = context._jsc.sc().env()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    assert Counter(before + context.runJob(result.rdd, iter, parts[1::2])) == Counter(whole)
+
+
+def test_held_out_labels_never_reach_a_model(spark, small_tables, tmp_path):
+    falsified = {
+        "documents": ("lang", "IF(crc32(string(doc_id)) % 4 = 2, 'xx', lang)"),
+        "labels": ("quality", "IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)"),
+    }
+    for name, (column, value) in falsified.items():
+        rows = spark.read.parquet(f"{small_tables}/{name}.parquet").withColumn(column, F.expr(value))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (queries.document_languages, queries.quality_scores):
+        assert_same_rows(query(spark, str(tmp_path)), query(spark, small_tables))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     draw = random.Random(13)
     clean = [(number, prose(draw, 200, lang), lang, f"s{number % 4}") for number, lang in enumerate(["aa", "bb"] * 20)]
