@@ -1,12 +1,14 @@
 """Token ids of whole texts, from a `tokenizers` definition file.
 
 A byte-level BPE tokenizer never merges across the end of a word, and a corpus uses the same words again and again.
-So texts are cut where white space follows a word, each distinct stretch is encoded once, and a worker remembers
+So texts are cut at the ends of words, each distinct stretch is encoded once, and a worker remembers
 the result for its later tasks. The ids are those of encoding each text whole, which is what other tokenizers do.
 """
 
 import json
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pricewright.llm.words import WHITE_SPACE, Words, as_bytes, from_bytes, is_one_of
+from pricewright.llm.words import WHITE_SPACE, Words, as_bytes, as_list, from_bytes, is_one_of
 
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
 MAX_REMEMBERED_WORDS = 700_000
 MAX_REMEMBERED_BYTES = 24
+STOPS = ".,"
 WORDS_PER_STRING = 128
 STRINGS_PER_CALL = 128
 # The last bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -63,7 +66,7 @@ class TextEncoder:
             ids, offsets = self._encode_whole(texts.to_pylist())
         else:
             words = _cut_after_words(texts)
-            encoded = pa.array(self._encode_words(words.vocabulary.to_pylist()), pa.large_binary())
+            encoded = pa.array(self._encode_words(as_list(words.vocabulary)), pa.large_binary())
             content, starts = as_bytes(encoded.take(words.codes))
             ids, offsets = content.view(ID), starts[words.offsets] // ID.itemsize
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -91,16 +94,17 @@ class TextEncoder:
         ids, _ = self._encode_whole(strung + outer)
         keys = [word.encode() for word in inner + outer]
         offsets = np.searchsorted(self.token_bytes[ids].cumsum(), np.cumsum([0, *map(len, keys)]), side="right")
-        return dict(zip(keys, from_bytes(ids, offsets * ID.itemsize).to_pylist()))
+        return dict(zip(keys, as_list(from_bytes(ids, offsets * ID.itemsize))))
 
 
 def _cut_after_words(texts: pa.Array) -> Words:
-    """Cut before each ASCII white space that surely follows another kind of character."""
+    """Cut before ASCII white space that surely follows something else, and before `STOPS` that follow a letter."""
     content, offsets = as_bytes(texts)
     is_space = is_one_of(content, WHITE_SPACE)
     may_end_space = is_one_of(content, WHITE_SPACE_TAILS) & (np.roll(content, 1) <= 0xC2) | is_space
     is_start = np.zeros(len(content) + 1, bool)
     is_start[1:-1] = is_space[1:] & ~may_end_space[:-1]
+    is_start[1:-1] |= is_one_of(content[1:], STOPS.encode()) & is_one_of(content[:-1], string.ascii_letters.encode())
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     return Words.of(from_bytes(content, starts), np.searchsorted(starts, offsets))
@@ -109,11 +113,11 @@ def _cut_after_words(texts: pa.Array) -> Words:
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, or None if the tokenizer cannot encode word by word."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    if definition["normalizer"] or not splits_words or model.get("type") != "BPE":
+    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex")
+    if definition["normalizer"] or not splits_words or splitter["add_prefix_space"] or model.get("type") != "BPE":
         return None
     alters_words = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-    spans_words = any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
+    spans_words = any(t["lstrip"] or t["rstrip"] or re.search(rf"[\s{STOPS}]", t["content"]) for t in added)
     if alters_words or spans_words or sum(len(token) == 1 for token in model["vocab"]) < 256:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}

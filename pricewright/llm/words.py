@@ -29,6 +29,11 @@ def from_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_list(values: pa.Array) -> list[bytes]:
+    """The values of a binary array, several times faster than by `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[slice]:
     """Consecutive slices of `texts` that hold about `size` bytes each."""
     starts = as_bytes(texts)[1][:-1]

@@ -17,7 +17,7 @@ from pricewright.llm.tokenizing import TextEncoder, default_tokenizer
 from tests.llm.corpus import ids_of, table, unpacked, with_clashes
 
 WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-PARTS = [*WHITE_SPACE, *" \n" * 12, "the", "'s", "'", "é", "à", "ß", "緑", "🙂", "1", "!", "\0", "᠎", "<|endoftext|>"]
+PARTS = [*WHITE_SPACE, *" \n" * 12, *"a.," * 5, *"'éàß緑🙂1!\0\u180e", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
