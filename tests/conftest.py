@@ -1,7 +1,9 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from pricewright.operators.boosting import Booster
 from pricewright.session import build_session
 
 
@@ -31,3 +33,10 @@ def small_tables() -> str:
 def tables() -> str:
     """Input tables with enough listings for a model to learn from."""
     return f"{data_folder()}/sf0.01"
+
+
+@pytest.fixture
+def forty_rounds(monkeypatch):
+    """Shortens all boosting. A fit that went on would keep the same round or a better one."""
+    grow = Booster._grow
+    monkeypatch.setattr(Booster, "_grow", lambda booster, *rows: grow(replace(booster, max_rounds=40), *rows))
