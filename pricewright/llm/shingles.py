@@ -3,7 +3,7 @@
 Shingles are 64-bit hashes. Two documents are compared wrongly only if two of their own shingles collide.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewright.execution import part_count
 from pricewright.llm.frames import ROW_KEY
-from pricewright.llm.words import Words, from_bytes, runs
+from pricewright.llm.words import Words, as_list, from_bytes, runs
 
 PARCEL = "address int, records binary"
 # A shingle's lower 32 bits, or a number of shingles, and the document that it belongs to.
@@ -31,7 +31,7 @@ SEARCH_FACTOR = Fraction(5, 2)
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles in ascending order. A text with fewer words than `width` is one shingle."""
     words = Words.split(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)[words.codes]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(words.vocabulary)), np.uint64)[words.codes]
     factors = np.array([xxhash.xxh3_64_intdigest(b"", seed=place) | 1 for place in range(width)], np.uint64)
     sets = []
     for start, end in pairwise(words.offsets.tolist()):
@@ -64,9 +64,13 @@ def find_loners(rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     fragments = max(MIN_FRAGMENTS, part_count(rows), FRAGMENTS_PER_SPLIT * rows.rdd.getNumPartitions())
     search = _LonerSearch(width, threshold, fragments)
     postings = rows.select(*ROW_KEY, "text").mapInArrow(search.post_shingles, PARCEL)
-    counts = postings.groupBy("address").applyInArrow(lambda parcels: search.count_own(parcels), PARCEL)
-    loner = "key_id long, key_hash long, n_shingles int"
-    return counts.groupBy("address").applyInArrow(lambda parcels: search.judge(parcels), loner)
+
+    def deliver(parcels: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        one_task_each = parcels.repartitionById(fragments, "address").groupBy("address")
+        return one_task_each.applyInArrow(lambda received: receive(received), schema)
+
+    counts = deliver(postings, search.count_own, PARCEL)
+    return deliver(counts, search.judge, "key_id long, key_hash long, n_shingles int")
 
 
 @dataclass(frozen=True)
