@@ -22,7 +22,7 @@ from pricewright.llm.words import WHITE_SPACE, Words, as_bytes, as_list, from_by
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 700_000
+MAX_REMEMBERED_WORDS = 500_000
 MAX_REMEMBERED_BYTES = 24
 STOPS = ".,"
 WORDS_PER_STRING = 128

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in runs of about this size, which bounds a task's memory. A longer text stays whole.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
