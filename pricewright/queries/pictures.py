@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pricewright.execution import scratch_folder, spread
 from pricewright.operators.encoders import GridEncoder
-from pricewright.operators.pictures import map_tensors, product_pictures, with_channel_means
+from pricewright.operators.pictures import SIDE, map_tensors, product_pictures, with_channel_means
 from pricewright.plans.picture_embedding import embed_stored_pictures
 from pricewright.sources.picture_decoder import decode_pictures
 from pricewright.sources.picture_store import PictureTable
@@ -21,12 +21,13 @@ def list_image_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_images(spark: SparkSession, tables: str) -> DataFrame:
     """Size and mean colour of each product picture, and whether it had to be replaced by a black one."""
-    return with_channel_means(_decoded(spark, tables))
+    return with_channel_means(decode_pictures(_picture_files(spark, tables)))
 
 
 def preprocess_images(spark: SparkSession, tables: str) -> DataFrame:
     """A summary of the tensor that an encoder gets for each picture: its size and its quadrants' means."""
-    summarized = map_tensors(_decoded(spark, tables), _size_and_quadrant_means, "summary")
+    decoded = decode_pictures(_picture_files(spark, tables), max_side=SIDE)
+    summarized = map_tensors(decoded, _size_and_quadrant_means, "summary")
     return summarized.select(
         "file_path",
         "is_placeholder",
@@ -41,9 +42,9 @@ def embed_product_images(spark: SparkSession, tables: str) -> DataFrame:
     return embed_stored_pictures(store, scratch_folder(spark, "image-vectors"), GridEncoder())
 
 
-def _decoded(spark: SparkSession, tables: str) -> DataFrame:
+def _picture_files(spark: SparkSession, tables: str) -> DataFrame:
     pictures = product_pictures(load_table(spark, tables, "image_files"))
-    return decode_pictures(spread(pictures.select("file_path", "content")))
+    return spread(pictures.select("file_path", "content"))
 
 
 def _size_and_quadrant_means(tensors: np.ndarray) -> np.ndarray:
