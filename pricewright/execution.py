@@ -16,6 +16,7 @@ from pricewright.sources import storage
 
 EVEN_SPLITS_PER_CORE = 3
 SPLITS_PER_LONG_TASK = 64
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join. It is broadcast up to `MAX_BROADCAST_BYTES` as JSON, and shuffled beyond."""
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many parts a table-sized piece of work is cut into."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -18,7 +18,7 @@ from pricewright.sources.csv_folder import read_records
 from pricewright.sources.deliveries import MISSING_MARKS, audit_records, parse_records, split_records
 from pricewright.sources.exports import read_csv, write_reject_log
 from pricewright.sources.tables import load_table
-from tests.helpers import INF, NAN, csv_rows, rows_of
+from tests.helpers import INF, NAN, csv_rows, plan_of, rows_of
 
 COLUMNS = ("sample_id", "catalog_content", "image_link", "price", "brand")
 
@@ -232,3 +232,14 @@ def test_reject_log_is_written_only_if_needed_and_never_goes_stale(spark, tmp_pa
     assert csv_rows(log, ["sample_id", "reason"]) == [{"sample_id": "1", "reason": "a,b"}]
     write_reject_log(rejects.limit(0), str(log))
     assert csv_rows(log, ["sample_id", "reason"]) == []
+
+
+def test_too_many_files_for_a_broadcast_give_the_same_records(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('sample_id,catalog_content\n1,"two\nlines"\n2,tea\n')
+    (tmp_path / "b.csv").write_text("catalog_content,sample_id\nrice,3\n")
+    expected = rows_of(read_records(spark, str(tmp_path)), "record_no", "file_name", "header", "record")
+    monkeypatch.setattr("pricewright.execution.MAX_BROADCAST_BYTES", 0)
+    shuffled = read_records(spark, str(tmp_path))
+    assert rows_of(shuffled, "record_no", "file_name", "header", "record") == expected
+    assert len(expected) == 5
+    assert "Broadcast" not in plan_of(shuffled)
