@@ -7,6 +7,7 @@ with a bitmap of those that they received twice. Only these suspects are shuffle
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -70,14 +71,25 @@ class Exchange:
             yield pa.record_batch({"sender": np.full_like(owners, sender), "owner": owners, "code": codes})
 
     def cleared(self, replies_uri: str, sender: int) -> np.ndarray:
-        """The fingerprints of `sender` that no other row has."""
+        """The fingerprints of `sender` that no other row has, in ascending order."""
         file_system, folder = storage.connect(f"{replies_uri}/sender={sender}")
         unique = [np.empty(0, np.int64)]
         if file_system.get_file_info(folder).type != FileType.NotFound:
             for reply in pq.read_table(folder, filesystem=file_system, use_threads=False).to_pylist():
                 values = golomb.decode(reply["code"]) + reply["owner"] * self.span
                 unique.append(values[np.unpackbits(np.frombuffer(reply["bitmap"], np.uint8), count=len(values)) == 0])
-        return np.concatenate(unique)
+        return np.sort(np.concatenate(unique))
+
+    def screen(self, replies_uri: str, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """For batches of senders and texts: each `sha256`, and whether it is a `suspect`. Replies are read once."""
+        for sender, own_batches in groupby(batches, key=lambda batch: batch[0][0].as_py()):
+            cleared = self.cleared(replies_uri, sender)
+            for _, texts in own_batches:
+                digests = _digests(texts)
+                fingerprints = self.fingerprints(digests)
+                suspect = cleared.searchsorted(fingerprints, "left") == cleared.searchsorted(fingerprints, "right")
+                columns = {"sha256": [digest.hex() for digest in digests], "suspect": suspect}
+                yield pa.record_batch(columns).to_struct_array()
 
 
 def answer(messages: pa.Table) -> pa.Table:
@@ -104,10 +116,8 @@ def flag_suspects(documents: DataFrame, carried: Column, false_positive_rate: fl
         replies_uri = storage.qualify(spark, folder)
 
         @F.arrow_udf("sha256 string, suspect boolean")
-        def screen(senders: pa.Array, texts: pa.Array) -> pa.Array:
-            digests = _digests(texts)
-            suspect = ~np.isin(exchange.fingerprints(digests), exchange.cleared(replies_uri, senders[0].as_py()))
-            return pa.record_batch({"sha256": [each.hex() for each in digests], "suspect": suspect}).to_struct_array()
+        def screen(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return exchange.screen(replies_uri, batches)
 
         flagged = rows.withColumn("screened", screen("sender", "text")).select(
             ROW,
