@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.execution import materialize
+from pricewright.functions.vectors import literal_array
+from pricewright.operators.ranking import BUCKET, bucket_starts
 
 ROW = "row"
 ROW_KEY = ["key_id", "key_hash"]
 MAX_BROADCAST_ROWS = 1_000_000
+# Spark's increasing ids of two neighbouring partitions begin this far apart.
+IDS_PER_PARTITION = 1 << 33
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,6 +72,18 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Settle `rows` with their `place`, from 0, in an `order` that has no ties.
+
+    Each task numbers a range of the order, so rows that share leading keys are split like any others. Only the
+    number of rows in each range is collected.
+    """
+    in_range = {BUCKET: F.spark_partition_id(), "place": F.monotonically_increasing_id() % IDS_PER_PARTITION}
+    ordered = settle(rows.orderBy(*order).withColumns(in_range))
+    before = literal_array(bucket_starts(ordered), "bigint")[F.col(BUCKET)]
+    return ordered.withColumn("place", before + F.col("place")).drop(BUCKET)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Settle a table of a few numbers a row, and broadcast it if it has at most `MAX_BROADCAST_ROWS` of them."""
     keys = settle(keys)

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pricewright.execution import spread
 from pricewright.functions.vectors import literal_array
 from pricewright.llm.cutting_stock import merge_lengths, plan_patterns
-from pricewright.llm.frames import doc_id, literal_table, settle, unwrap, whole_text, wrapped
+from pricewright.llm.frames import ROW, doc_id, literal_table, settle, unwrap, whole_text, with_place, wrapped
 from pricewright.llm.tokenizing import ID, share_tokenizer, worker_encoder
 from pricewright.llm.words import from_bytes, runs
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACES = "size_class int, first_rank long, end_rank long, per_sequence int, first_sequence long"
-# The counts of the salted parts, at most this many a size class, are broadcast.
-SALTS = 1024
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -45,18 +43,18 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, size_classes: int = 256) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there. Both count from 0 without gaps.
 
-    Pieces have a `doc_id`, a `start` and a `length` from 1 to `capacity`; ties in length go by the other two.
-    For planning, lengths are rounded up to at most `size_classes` sizes. No pieces give no sequences.
+    Pieces have a `doc_id`, a `start` and a `length` from 1 to `capacity`; ties in length go by the other two,
+    and then by a hash of all columns, so that reruns agree even if ids are null or repeated. For planning, lengths
+    are rounded up to at most `size_classes` sizes. No pieces give no sequences.
     """
-    pieces = settle(pieces.select(wrapped(), "doc_id", "start", "length"))
+    pieces = settle(pieces.select(wrapped(), "doc_id", "start", "length", F.monotonically_increasing_id().alias("no")))
     histogram = pieces.groupBy("length").count().orderBy("length").take(capacity + 1)
     if not all(length is not None and 1 <= length <= capacity for length, _ in histogram):
         raise ValueError(f"Pieces must have 1 to {capacity} tokens")
     sizes, demand = merge_lengths(*np.array(histogram, np.int64).reshape(-1, 2).T, size_classes)
     places = literal_table(pieces.sparkSession, _places(*plan_patterns(sizes, demand, capacity)), PLACES)
 
-    class_of_length = literal_array(np.searchsorted(sizes, np.arange(capacity + 1)), "int")
-    ranked = _rank_in_class(pieces.withColumn("size_class", class_of_length[F.col("length").cast("int")]))
+    ranked = _rank_in_class(pieces, sizes, demand)
     placed = ranked.join(places, "size_class").where("first_rank <= rank AND rank < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank")
@@ -114,10 +112,10 @@ def _places(patterns: np.ndarray, uses: np.ndarray) -> list[dict]:
     ]
 
 
-def _rank_in_class(pieces: DataFrame) -> DataFrame:
-    """Add `rank`, from 0 in each `size_class`. One class may hold most pieces, so it is numbered in salted parts."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
-    before = F.sum("count").over(Window.partitionBy("size_class").orderBy("salt")) - F.col("count")
-    parts = salted.groupBy("size_class", "salt").count().select("size_class", "salt", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("size_class", "salt").orderBy("length", "doc_id", "start")) - 1
-    return salted.join(F.broadcast(parts), ["size_class", "salt"]).withColumn("rank", F.col("before") + within)
+def _rank_in_class(pieces: DataFrame, sizes: np.ndarray, demand: np.ndarray) -> DataFrame:
+    """Add `size_class` and the `rank` in it, from 0. Their stored `no` lets even equal pieces go to several tasks."""
+    lined_up = with_place(pieces, "length", "doc_id", "start", F.xxhash64(F.col(ROW).cast("string")), "no")
+    class_of_length = literal_array(np.searchsorted(sizes, np.arange(sizes.max(initial=0) + 1)), "int")
+    classed = lined_up.withColumn("size_class", class_of_length[F.col("length").cast("int")])
+    smaller = literal_array(np.append(0, demand.cumsum()), "bigint")[F.col("size_class")]
+    return classed.withColumn("rank", F.col("place") - smaller)
