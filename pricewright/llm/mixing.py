@@ -6,13 +6,12 @@ expected copies rounded up or down, and the source misses its target by less tha
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.vectors import literal_array
-from pricewright.llm.frames import ROW, doc_id, literal_table, settle, unwrap, whole_text, wrapped
+from pricewright.llm.frames import ROW, doc_id, literal_table, settle, unwrap, whole_text, with_place, wrapped
 
 # Weights by source name, or weights to deal out in turn to the sources in the order of their names.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -34,7 +33,7 @@ def plan_mix(
     at `max_epochs` times its source's size, and the excess goes to the other sources by weight. Null is a source
     of its own, the last in order. A source without words or without a weight gets nothing.
 
-    Repeated rows are drawn one by one. Ties in size go by `doc_id`, so that reruns agree, whatever the
+    Repeated rows are drawn one by one. Ties in size go by `doc_id` and text, so that reruns agree, whatever the
     partitioning. Columns other than `doc_id`, `text` and `source` are ignored.
     """
     sized = settle(_sized(documents))
@@ -48,7 +47,7 @@ def mix_sources(
 ) -> DataFrame:
     """Each row, with all its columns unchanged, as many times as `plan_mix` gives it copies."""
     stretches = _stretches(_sized(documents), weights, share, max_epochs, seed)
-    drawn = _draw(_sized(documents, wrapped()), stretches, F.col("doc_id"), F.xxhash64(F.col(ROW)["text"]))
+    drawn = _draw(_sized(documents, wrapped()), stretches, F.col("doc_id"), F.xxhash64(F.col(ROW).cast("string")))
     return unwrap(drawn.select(ROW, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 
@@ -74,7 +73,7 @@ def _sized(documents: DataFrame, *carried: Column) -> DataFrame:
         doc_id(),
         F.struct(name.isNull().alias("unnamed"), name.alias("name")).alias("source"),
         F.coalesce(F.regexp_count(whole_text(), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(doc_id()), F.lit(SALTS)).alias("salt"),
+        F.pmod(F.xxhash64(doc_id(), whole_text()), F.lit(SALTS)).alias("salt"),
     )
 
 
@@ -109,15 +108,11 @@ def _draw(sized: DataFrame, stretches: DataFrame, *order: Column) -> DataFrame:
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
-    """Add `weight`. Sources may be as many as hosts, so only the number in each sorted partition is collected."""
+    """Add `weight`. Sources may be as many as hosts, so they are not collected."""
     if isinstance(weights, Mapping):
         rows = [{"name": name, "weight": weight} for name, weight in weights.items()]
         named = literal_table(sources.sparkSession, rows, "name string, weight double")
         joined = sources.join(named, F.col("source.name").eqNullSafe(named["name"]), "left")
         return settle(joined.drop("name").fillna({"weight": 0.0}))
-    ordered = settle(sources.orderBy("source").withColumn("part", F.spark_partition_id()))
-    sizes = dict(ordered.groupBy("part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    within = F.row_number().over(Window.partitionBy("part").orderBy("source")) - 1
-    place = literal_array(starts, "bigint")[F.col("part")] + within
-    return ordered.withColumn("weight", literal_array(weights)[(place % len(weights)).cast("int")]).drop("part")
+    in_turn = literal_array(weights)[(F.col("place") % len(weights)).cast("int")]
+    return with_place(sources, "source").withColumn("weight", in_turn).drop("place")

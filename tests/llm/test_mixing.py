@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricewright.llm import queries
-from pricewright.llm.mixing import mix_sources, plan_mix
+from pricewright.llm.mixing import STRETCH, _sized, mix_sources, plan_mix
 from tests.llm.corpus import bag, lowered, table, with_clashes
 
 SOURCED = "doc_id long, text string, source string"
@@ -72,6 +72,12 @@ def test_named_weights_and_repeated_rows(spark):
     assert bag(mixed, "doc_id") == {(1,): 25, (2,): 100}
 
 
+def test_texts_without_ids_are_lined_up_in_many_parts(spark):
+    documents = table(spark, [(None, f"text {number}", "web") for number in range(2000)], SOURCED)
+    assert max(bag(_sized(documents), *STRETCH).values()) < 50
+    assert bag(plan_mix(documents, **queries.MIX), "copies") == {(1,): 1000, (2,): 1000}
+
+
 def test_an_empty_table(spark):
     assert plan_mix(table(spark, [], SOURCED), [1]).collect() == []
 
