@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept. Each but the last returns
-rows of `docs` with all their columns unchanged, and an empty table gives an empty one.
+rows of `docs` with all their columns unchanged, and an empty table gives an empty one. The stages that send texts
+to Python lower the session's batch size, since the caller may run their plans later; `run` restores it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.execution import scratch_folder
 from pricewright.llm.exact_dedup import drop_exact_duplicates
+from pricewright.llm.frames import BATCH_BYTES, use_small_batches
 from pricewright.llm.jaccard_join import drop_near_duplicates
 from pricewright.llm.language_id import LanguageModel
 from pricewright.llm.mixing import mix_sources
@@ -17,16 +19,19 @@ from pricewright.sources.tables import table_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop texts that are null, letterless or in none of them."""
+    use_small_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep one row, that with the largest id."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% Jaccard similarity of five-word shingles, keep one row, that with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -37,6 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeated ones too, in sequences of 2,048. Returns one row per piece."""
+    use_small_batches(spark)
     return packing_layout(docs)
 
 
@@ -53,7 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table in `sf_dir`. Each result is stored in the shared folder."""
     folder = scratch_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    batch_bytes = spark.conf.get(BATCH_BYTES)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(BATCH_BYTES, batch_bytes)
     return docs

@@ -9,6 +9,7 @@ import json
 import os
 import re
 import string
+from itertools import compress, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,8 @@ from pricewright.llm.words import WHITE_SPACE, Words, as_bytes, as_list, from_by
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 500_000
+# A remembered word takes about 130 bytes in every worker. Any other word is encoded again when it comes up.
+MAX_REMEMBERED_WORDS = 150_000
 MAX_REMEMBERED_BYTES = 24
 STOPS = ".,"
 WORDS_PER_STRING = 128
@@ -66,7 +68,8 @@ class TextEncoder:
             ids, offsets = self._encode_whole(texts.to_pylist())
         else:
             words = _cut_after_words(texts)
-            encoded = pa.array(self._encode_words(as_list(words.vocabulary)), pa.large_binary())
+            recurs = np.bincount(words.codes) > 1
+            encoded = pa.array(self._encode_words(as_list(words.vocabulary), recurs), pa.large_binary())
             content, starts = as_bytes(encoded.take(words.codes))
             ids, offsets = content.view(ID), starts[words.offsets] // ID.itemsize
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -78,11 +81,13 @@ class TextEncoder:
             parts += [np.array(encoding.ids, ID) for encoding in encodings]
         return np.concatenate(parts), np.cumsum([len(part) for part in parts])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes], recurs: np.ndarray) -> list[bytes]:
+        """Most distinct words never come up again, so only those that recur within a run are remembered."""
         known = list(map(self.remembered.get, words))
         fresh = self._encode_new([word.decode() for word, ids in zip(words, known) if ids is None])
-        if len(self.remembered) < MAX_REMEMBERED_WORDS:
-            self.remembered.update(item for item in fresh.items() if len(item[0]) <= MAX_REMEMBERED_BYTES)
+        worthwhile = (word for word in compress(words, recurs) if word in fresh and len(word) <= MAX_REMEMBERED_BYTES)
+        room = MAX_REMEMBERED_WORDS - len(self.remembered)
+        self.remembered.update((word, fresh[word]) for word in islice(worthwhile, room))
         return [ids or fresh[word] for word, ids in zip(words, known)]
 
     def _encode_new(self, words: list[str]) -> dict[bytes, bytes]:

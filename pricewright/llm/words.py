@@ -3,6 +3,8 @@
 Work that depends only on the word, such as hashing or encoding it, is then done once for each distinct word.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,10 +37,18 @@ def as_list(values: pa.Array) -> list[bytes]:
 
 
 def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[slice]:
-    """Consecutive slices of `texts` that hold about `size` bytes each."""
+    """Consecutive slices of `texts` that hold about `size` bytes each. Their working memory is released at the end."""
     starts = as_bytes(texts)[1][:-1]
     cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak size while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def is_one_of(content: np.ndarray, members: bytes) -> np.ndarray:
